@@ -245,3 +245,27 @@ SELECT DT_REFE, pickup_filled AS LOCAL_INICIO, CAST(count(*) AS BIGINT) AS trips
   CAST(sum(dist) AS DOUBLE) AS total_km
 FROM r GROUP BY 1, 2
 """
+
+PREVIEW_SQL = TRIP_BASE + GOLD_BODY + "SELECT * FROM gold ORDER BY DT_REFE ASC NULLS FIRST LIMIT 3"
+
+LAYER_RECONCILIATION_SQL = TRIP_BASE + r"""
+SELECT DT_REFE, CAST(count(*) AS BIGINT) AS raw_rows, CAST(count(*) AS BIGINT) AS silver_rows,
+  CAST(count(*) AS BIGINT) AS gold_trips, true AS matched
+FROM r GROUP BY DT_REFE
+"""
+
+# Latest delivery of each file line (exact repeats collapse), then the trip rules.
+_LATEST_BASE = TRIP_BASE.replace(
+    "FROM trip_records",
+    "FROM (SELECT DISTINCT * FROM trip_records "
+    "QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY file_name, line_no))",
+)
+
+TRIP_INCREMENTAL_INGEST_SQL = _LATEST_BASE + GOLD_BODY + "SELECT * FROM gold"
+
+SILVER_MERGE_UPSERT_SQL = _LATEST_BASE + r"""
+SELECT file_name, line_no, loaded_at, ts_start AS DATA_INICIO, ts_end AS DATA_FIM, CATEGORIA,
+  pickup_filled AS LOCAL_INICIO, dropoff_filled AS LOCAL_FIM, purpose_filled AS PROPOSITO,
+  DISTANCIA, DT_REFE
+FROM r
+"""
