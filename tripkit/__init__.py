@@ -14,3 +14,14 @@ it composes with ``DataFrame.transform`` and leaves planning to Catalyst.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's functions with the tasks that use them, so Python
+    # workers run its UDFs without needing the package installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
