@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.text import SENTENCE_PUNCTUATION, nfc, strip_ws, title_case, word_tokens
 from tripkit.operators import corpus, evaluation, tagging
+from tripkit.operators import messages as msg
 from tripkit.plans.corpus import sentences, split_three_ways
 from tripkit.session import run_folder, shared_root, table, use_utc
 
@@ -136,3 +137,15 @@ def lexicon_tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     composed = texts.select("text_id", nfc("body").alias("b"))
     toks = composed.select("text_id", F.posexplode(word_tokens("b", SENTENCE_PUNCTUATION)).alias("position", "token"))
     return tagging.lexicon_mentions(toks, firsts, lasts)
+
+
+def message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.message_profile(messages(spark, data_dir))
+
+
+def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.duplicate_bodies(messages(spark, data_dir))
+
+
+def approx_distinct_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.approx_distinct_bodies(messages(spark, data_dir))
