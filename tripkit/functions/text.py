@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 PLACEHOLDER = "não_registrado"
 # Values meaning "missing", matched against the whole lower-cased value.
@@ -47,7 +48,7 @@ def is_blank(c) -> Column:
     return _col(c).rlike(rf"^{WS}*$")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 

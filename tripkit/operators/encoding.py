@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tripkit.functions import tags as T
 
@@ -62,7 +63,7 @@ def split_word(word: str, vocab: dict, unk: int, max_chars: int = MAX_WORD_CHARS
 
 
 def _word_pieces_udf(bc, unk: int):
-    @F.pandas_udf("array<array<int>>")
+    @F.pandas_udf(ArrayType(ArrayType(IntegerType())))
     def word_pieces(tokens: pd.Series) -> pd.Series:
         vocab = bc.value
         memo: dict[str, list[int]] = {}
