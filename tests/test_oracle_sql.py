@@ -1,0 +1,77 @@
+"""Reports compared with DuckDB SQL over the same tables (small and odd data)."""
+
+import datetime
+import math
+
+import duckdb
+import numpy as np
+import pandas as pd
+import pytest
+
+from tripkit.plans import layered, message_sql, tagging, trip_sql, trips
+
+TRIP_QUERIES = [
+    "daily_summary", "reference_date", "cast_columns", "fill_missing", "null_rows", "invalid_measure_rows",
+    "table_profile", "value_counts", "top_values", "source_profile_report", "duplicate_row_report",
+    "latest_delivery_dedup", "late_row_report", "unparsable_time_report", "trip_duration",
+    "hour_weekday_counts", "route_counts", "place_daily_counts", "month_key", "monthly_trips",
+    "monthly_purpose", "monthly_category", "monthly_distance",
+]
+
+
+def cell(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(cell(x) for x in v)
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        return str(pd.Timestamp(v))
+    if isinstance(v, (float, np.floating)):
+        return round(float(v), 9)
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    return str(v)
+
+
+def rows(pdf):
+    return sorted((tuple(cell(v) for v in r) for r in pdf.astype(object).values.tolist()), key=repr)
+
+
+def duck(folder):
+    con = duckdb.connect()
+    for t in ("trip_records", "message_texts"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", TRIP_QUERIES)
+def test_trip_report_matches_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    got = getattr(trips, name)(spark, path).toPandas()
+    exp = duck(path).execute(getattr(trip_sql, name.upper() + "_SQL")).df()
+    assert list(got.columns) == list(exp.columns)
+    assert rows(got) == rows(exp)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("trip_layers_job", "DAILY_SUMMARY_SQL"), ("layer_write", "LAYER_ROWS_SQL"),
+    ("gold_monthly_report", "GOLD_MONTHLY_REPORT_SQL"), ("trip_incremental_ingest", "TRIP_INCREMENTAL_INGEST_SQL"),
+    ("silver_merge_upsert", "SILVER_MERGE_UPSERT_SQL"), ("gold_partition_refresh", "DAILY_SUMMARY_SQL"),
+    ("layer_reconciliation", "LAYER_RECONCILIATION_SQL"), ("day_lookup", "DAY_LOOKUP_SQL"),
+])
+def test_layered_job_matches_sql(spark, data_root, name, sql):
+    path = f"{data_root}/odd"
+    got = getattr(layered, name)(spark, path).toPandas()
+    exp = duck(path).execute(getattr(trip_sql, sql)).df()
+    assert rows(got) == rows(exp)
+
+
+@pytest.mark.parametrize("name", ["message_profile", "duplicate_message_report"])
+def test_message_report_matches_sql(spark, data_root, name):
+    path = f"{data_root}/odd"
+    got = getattr(tagging, name)(spark, path).toPandas()
+    exp = duck(path).execute(getattr(message_sql, name.upper() + "_SQL")).df()
+    assert rows(got) == rows(exp)

@@ -44,16 +44,21 @@ def invalid_measure_rows(
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, Spark SQL type name and the table's row count.
 
-    The column list comes from the schema (no data read); the row count is
-    one aggregate, cross-joined with a literal table of a few rows.
+    The column list comes from the schema (no data read).  The row count is
+    one aggregate; its single row is expanded into the column rows with
+    ``inline`` over a literal array, so no join is needed.
     """
-    spark = df.sparkSession
-    cols = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
-        "position int, column_name string, data_type string",
-    )
-    count = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return cols.crossJoin(F.broadcast(count)).orderBy("position")
+    rows = F.array(*[
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("row_count").alias("row_count"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ])
+    counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.select(F.inline(rows)).orderBy("position")
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -318,17 +323,12 @@ def approx_top_places(df: DataFrame, support: float = 0.01, slack: float = 0.005
     """Pick-up places holding at least ``support`` of all trips, with trip counts.
 
     Counts are exact per place (partial aggregation makes a hot place cost
-    one row per task), so the estimate error is zero; the threshold is
-    applied against the total row count computed in the same job and
-    joined as a one-row broadcast.
+    one row per task), so the estimate error is zero.  Places are kept
+    above a cut between ``slack`` and ``support`` of the total row count,
+    which is computed first as one scalar.
     """
     places = df.select(fill_missing_value(ts.PICKUP).alias(ts.PICKUP))
     counts = places.groupBy(ts.PICKUP).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    cut = (support + slack) / 2
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("total") * F.lit(cut))
-        .select(ts.PICKUP, F.col("n").cast("double").alias("est_trips"))
-    )
-
+    total = df.count()
+    cut = total * (support + slack) / 2
+    return counts.where(F.col("n") >= F.lit(cut)).select(ts.PICKUP, F.col("n").cast("double").alias("est_trips"))
