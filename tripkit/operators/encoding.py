@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from tripkit.functions import tags as T
+from tripkit.session import spread
 
 MAX_LENGTH = 128
 MAX_WORD_CHARS = 100
@@ -110,7 +111,7 @@ def assemble(pieces, ids: dict[str, int], max_length: int = MAX_LENGTH) -> dict[
 
 def encode(df: DataFrame, vocab: Vocabulary, max_length: int = MAX_LENGTH) -> DataFrame:
     """Add input_ids, attention_mask, word_ids and aligned labels to valid sentences."""
-    with_pieces = df.withColumn("_pieces", vocab.piece_ids(F.col("tokens")))
+    with_pieces = spread(df).withColumn("_pieces", vocab.piece_ids(F.col("tokens")))
     cols = assemble("_pieces", vocab.ids, max_length)
     out = with_pieces.withColumns(cols).drop("_pieces")
     return out.withColumn("labels", T.align_word_labels("word_ids", T.tags_to_ids("tags")))

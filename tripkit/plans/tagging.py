@@ -18,7 +18,7 @@ from tripkit.functions.text import SENTENCE_PUNCTUATION, nfc, strip_ws, title_ca
 from tripkit.operators import corpus, evaluation, tagging
 from tripkit.operators import messages as msg
 from tripkit.plans.corpus import sentences, split_three_ways
-from tripkit.session import run_folder, shared_root, table, use_utc
+from tripkit.session import run_folder, shared_root, spread, table, use_utc
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -81,7 +81,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag and confidence for every word of every non-null message body."""
     model = saved_model(spark, data_dir)
-    texts = messages(spark, data_dir).where(F.col("body").isNotNull())
+    texts = spread(messages(spark, data_dir).where(F.col("body").isNotNull()))
     toks = texts.select("text_id", word_tokens("body", SENTENCE_PUNCTUATION).alias("tokens"))
     rows = tagging.word_rows(toks, keep=("text_id",), tags=None)
     return tagging.predict_words(model, rows).select("text_id", "position", "token", "tag", "score")

@@ -69,3 +69,17 @@ def table(spark: SparkSession, data_dir: str, name: str):
         return df
     use_utc(spark)
     return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
+
+
+def spread(df, factor: int = 2):
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    For CPU-heavy per-row work (feature extraction, model scoring, Python
+    helpers) on inputs stored in few files.  Inputs that already have
+    enough partitions are returned unchanged, so large tables pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * factor)
