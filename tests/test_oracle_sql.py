@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tripkit.plans import layered, message_sql, tagging, trip_sql, trips
+from tripkit.plans import corpus, corpus_sql, layered, message_sql, tagging, trip_sql, trips
 
 TRIP_QUERIES = [
     "daily_summary", "reference_date", "cast_columns", "fill_missing", "null_rows", "invalid_measure_rows",
@@ -20,6 +20,8 @@ TRIP_QUERIES = [
 
 
 def cell(v):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if isinstance(v, (list, np.ndarray)):
         return tuple(cell(x) for x in v)
     if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA:
@@ -41,7 +43,7 @@ def rows(pdf):
 
 def duck(folder):
     con = duckdb.connect()
-    for t in ("trip_records", "message_texts"):
+    for t in ("trip_records", "message_texts", "tagged_sentences", "given_names", "surnames"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
@@ -75,3 +77,27 @@ def test_message_report_matches_sql(spark, data_root, name):
     got = getattr(tagging, name)(spark, path).toPandas()
     exp = duck(path).execute(getattr(message_sql, name.upper() + "_SQL")).df()
     assert rows(got) == rows(exp)
+
+
+CORPUS_QUERIES = [
+    (corpus, "corpus_validation"), (corpus, "tag_distribution"), (corpus, "entity_span_stats"),
+    (corpus, "corpus_dedup"), (corpus, "tokenize_words"), (corpus, "lexicon_scan"), (corpus, "lexicon_export"),
+    (corpus, "lexicon_build_job"), (corpus, "json_write"), (tagging, "group_entities"),
+]
+
+
+@pytest.mark.parametrize("module,name", CORPUS_QUERIES)
+def test_corpus_report_matches_sql(spark, data_root, module, name):
+    path = f"{data_root}/odd"
+    got = getattr(module, name)(spark, path).toPandas()
+    exp = duck(path).execute(getattr(corpus_sql, name.upper() + "_SQL")).df()
+    assert list(got.columns) == list(exp.columns)
+    assert rows(got) == rows(exp)
+
+
+def test_label_ids_match_sql(spark, data_root):
+    path = f"{data_root}/odd"
+    got = sorted(tuple(map(lambda x: tuple(x) if x is not None else None, r)) for r in corpus.encode_labels(spark, path).collect())
+    exp = sorted(tuple(map(lambda x: tuple(x) if x is not None else None, r))
+                 for r in duck(path).execute(corpus_sql.ENCODE_LABELS_SQL).fetchall())
+    assert got == exp
