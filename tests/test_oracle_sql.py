@@ -97,7 +97,9 @@ def test_corpus_report_matches_sql(spark, data_root, module, name):
 
 def test_label_ids_match_sql(spark, data_root):
     path = f"{data_root}/odd"
-    got = sorted(tuple(map(lambda x: tuple(x) if x is not None else None, r)) for r in corpus.encode_labels(spark, path).collect())
-    exp = sorted(tuple(map(lambda x: tuple(x) if x is not None else None, r))
-                 for r in duck(path).execute(corpus_sql.ENCODE_LABELS_SQL).fetchall())
+    def key(r):
+        return tuple(tuple(x) if isinstance(x, list) else x for x in r)
+
+    got = sorted(map(key, corpus.encode_labels(spark, path).collect()), key=repr)
+    exp = sorted(map(key, duck(path).execute(corpus_sql.ENCODE_LABELS_SQL).fetchall()), key=repr)
     assert got == exp
