@@ -87,17 +87,19 @@ def three_way(
 
 
 def dense_index(
-    df: DataFrame, order_col: str, out: str = "idx", buckets: int = 256
+    df: DataFrame, order_col: str, out: str = "idx", rows_per_range: int = 1_000_000
 ) -> DataFrame:
     """0-based position of each row in ``order_col`` order (values distinct).
 
-    Rows are cut into equal-width ranges of the order key; range counts are
-    gathered (``buckets`` rows at most), turned into offsets, and each range
-    is numbered on its own.  No single task sees all rows.
+    Rows are cut into equal-width ranges of the order key, about
+    ``rows_per_range`` rows each; range counts are gathered (one small row
+    per range), turned into offsets, and each range is numbered on its own.
+    No single task sees all rows.
     """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("long"))
+    buckets = max(256, -(-n // rows_per_range))
     width = max(1, (hi - lo + buckets) // buckets)
     b = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     counts = sorted((r[0], r[1]) for r in b.groupBy("_range").count().collect())

@@ -23,7 +23,6 @@ from tripkit.operators.upsert import (
     clear_partitions,
     dates_filter,
     distinct_dates,
-    layer_exists,
     merge_by_key,
 )
 from tripkit.plans.trips import trips
@@ -253,7 +252,7 @@ def ingest_deliveries(
             write_layer(gold, root, "gold", ts.REF_DATE, mode="dynamic")
             kept = set(distinct_dates(gold, ts.REF_DATE))
             gone = [d for d in touched if d not in kept]
-            if gone and layer_exists(spark, root, "gold", ts.GOLD_SCHEMA):
+            if gone:
                 clear_partitions(spark, root, "gold", ts.REF_DATE, gone, ts.GOLD_SCHEMA)
         done = records.where(key == b).select("file_name", "loaded_at").distinct()
         done.withColumn("finished_at", F.lit(datetime.now())).write.mode("append").parquet(
