@@ -29,46 +29,52 @@ def _boundary(counts: list[tuple[int, int]], k: int) -> tuple[int | None, int]:
     return None, 0
 
 
-def flag_smallest(
-    df: DataFrame, id_col: str, k: int, seed: int, flag: str = "picked", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Add boolean ``flag``: true on exactly ``k`` rows, a uniform random subset for ``seed``.
-
-    The subset is the ``k`` rows with the smallest (draw, id); it depends only
-    on the seed and the ids.  Ids must be distinct.
-    """
+def _with_draw(df: DataFrame, id_col: str, seed: int, buckets: int) -> DataFrame:
     shift = 64 - int(math.log2(buckets))
-    d = df.withColumn("_draw", draw(seed, "split", id_col)).withColumn(
+    return df.withColumn("_draw", draw(seed, "split", id_col)).withColumn(
         "_bucket", F.shiftright("_draw", shift)
     )
+
+
+def _flag(d: DataFrame, id_col: str, counts: list[tuple[int, int]], k: int, flag: str) -> DataFrame:
     if k <= 0:
         return d.withColumn(flag, F.lit(False)).drop("_draw", "_bucket")
-    counts = sorted(
-        (r[0], r[1]) for r in d.groupBy("_bucket").count().collect()
-    )
     cut, need = _boundary(counts, k)
     if cut is None:
         return d.withColumn(flag, F.lit(True)).drop("_draw", "_bucket")
     w = Window.partitionBy("_bucket").orderBy("_draw", id_col)
-    edge = (
-        d.where(F.col("_bucket") == cut)
-        .withColumn(flag, F.row_number().over(w) <= need)
-    )
+    edge = d.where(F.col("_bucket") == cut).withColumn(flag, F.row_number().over(w) <= need)
     rest = d.where(F.col("_bucket") != cut).withColumn(flag, F.col("_bucket") < cut)
     return rest.unionByName(edge).drop("_draw", "_bucket")
 
 
+def flag_smallest(
+    df: DataFrame, id_col: str, k: int, seed: int, flag: str = "picked", buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Add boolean ``flag``: true on exactly ``k`` rows, a uniform random subset for ``seed``.
+
+    The subset is the ``k`` rows with the smallest (draw, id); it depends only
+    on the seed and the ids.  Ids must be distinct.
+    """
+    d = _with_draw(df, id_col, seed, buckets)
+    counts = sorted((r[0], r[1]) for r in d.groupBy("_bucket").count().collect())
+    return _flag(d, id_col, counts, k, flag)
+
+
 def holdout(
     df: DataFrame, id_col: str, ratio: float, seed: int, held: str, kept: str,
-    rounding=math.floor, split_col: str = "split",
+    rounding=math.floor, split_col: str = "split", buckets: int = DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Label exactly ``rounding(n * ratio)`` rows ``held`` and the rest ``kept``.
 
-    Returns the labelled rows and the split sizes.
+    One pass gathers the per-bucket counts; their sum is ``n``.  Returns the
+    labelled rows and the split sizes.
     """
-    n = df.count()
+    d = _with_draw(df, id_col, seed, buckets)
+    counts = sorted((r[0], r[1]) for r in d.groupBy("_bucket").count().collect())
+    n = sum(c for _, c in counts)
     k = int(rounding(n * ratio))
-    flagged = flag_smallest(df, id_col, k, seed, "_held")
+    flagged = _flag(d, id_col, counts, k, "_held")
     out = flagged.withColumn(split_col, F.when(F.col("_held"), F.lit(held)).otherwise(F.lit(kept))).drop("_held")
     return out, {held: k, kept: n - k}
 

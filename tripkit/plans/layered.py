@@ -275,3 +275,18 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "silver-merge")
     ingest_deliveries(spark, trips(spark, data_dir), root, maintain_gold=False)
     return read_layer(spark, root, "silver", ts.SILVER_SCHEMA).select(*ts.SILVER_SCHEMA.fieldNames())
+
+
+def run_from_csv(
+    spark: SparkSession,
+    source_folder: str,
+    target_folder: str,
+    csv_sep: str = ";",
+    column_dat_ref: str = ts.START,
+    partition_column: str = ts.REF_DATE,
+) -> DataFrame:
+    """The layered job from delivered CSV files: every ``*.csv`` in ``source_folder``."""
+    from tripkit.sources.delivered_csv import read_delivered_csv
+
+    source = read_delivered_csv(spark, source_folder, csv_sep)
+    return build_layers(spark, source, target_folder, column_dat_ref, partition_column)
