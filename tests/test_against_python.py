@@ -290,3 +290,89 @@ def test_gold_refresh_keeps_untouched_partition_files(spark, data_root, tmp_path
             assert sorted(os.listdir(f"{root}/gold/{d}")) == files
     full = sorted(map(tuple, trips.daily_summary(spark, path).collect()), key=repr)
     assert sorted(map(tuple, layered.read_gold(spark, root).collect()), key=repr) == full
+
+
+def test_distance_quantiles_within_rank_error(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    by_month = defaultdict(list)
+    from tripkit.operators import cleaning
+    df = trips.trips(spark, path).transform(cleaning.add_reference_date)
+    for r in df.where("DT_REFE IS NOT NULL AND DISTANCIA IS NOT NULL").select(
+            F.trunc("DT_REFE", "month").alias("m"), "DISTANCIA").collect():
+        by_month[r.m].append(r.DISTANCIA)
+
+    def exact(xs, q):
+        xs = sorted(xs)
+        need = math.ceil(q * len(xs) - 1e-12)
+        return xs[max(need, 1) - 1]
+
+    for r in trips.approx_distance_quantiles(spark, path).collect():
+        xs = by_month[r.mes]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in xs
+            assert exact(xs, max(q - 0.01, 0)) <= v <= exact(xs, min(q + 0.01, 1))
+
+
+def test_decoded_tags_match_python(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    labels = {r.sentence_id: r.labels for r in scoring.align_labels(spark, path).collect()}
+    outs = {(r.example_id, r.model_version, r.scored_at): r.scores
+            for r in spark.read.parquet(f"{path}/tagger_outputs.parquet").collect()}
+    got = {(r.example_id, r.model_version, r.scored_at.replace(tzinfo=None) if r.scored_at else None): r
+           for r in scoring.decode_predictions(spark, path).collect()}
+    expected = {k for k in outs if k[0] in labels}
+    assert len(got) == len(expected)
+    for (eid, mv, at), scores in outs.items():
+        if eid not in labels:
+            continue
+        r = got[(eid, mv, at)]
+        keep = [(lab, s.index(max(s))) for lab, s in zip(labels[eid], scores) if lab != -100]
+        assert r.true_tags == [LABELS[a] for a, _ in keep]
+        assert r.pred_tags == [LABELS[b] for _, b in keep]
+
+
+def test_name_leakage_matches_its_split(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    rows = corpus.split_three_ways(corpus.corpus.tagged_valid(corpus.sentences(spark, path))).collect()
+    names = defaultdict(Counter)
+    for r in rows:
+        for a, b in spans(r.tags):
+            names[r.split][" ".join(r.tokens[a:b])] += 1
+    exp = {(s, e, c, e in names["train"]) for s in ("validation", "test") for e, c in names[s].items()}
+    got = {tuple(r) for r in corpus.corpus.name_leakage(spark.createDataFrame(rows)).collect()}
+    assert got == exp
+
+
+def test_model_comparison_uses_common_examples(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    got = {r.model_version: r for r in scoring.model_comparison(spark, path).collect()}
+    assert set(got) == {"ner-a", "ner-b"}
+    assert got["ner-a"].examples == got["ner-b"].examples
+    for r in got.values():
+        assert 0.0 <= r.exact_match_share <= 1.0 and 0.0 <= r.f1 <= 1.0
+
+
+def test_template_choices_are_uniform(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    rows = corpus.render_templates(spark, path, n=7200, seed=3).collect()
+    k = spark.read.parquet(f"{path}/sentence_templates.parquet").count()
+    counts = Counter(r.template_id for r in rows)
+    p = 1 / k
+    se = math.sqrt(p * (1 - p) / len(rows))
+    assert all(abs(c / len(rows) - p) <= 4 * se for c in counts.values())
+    for r in rows[:200]:
+        assert r.nome in r.sentence or "{nome}" not in r.sentence
+        assert "  " not in r.sentence and r.sentence == r.sentence.strip()
+
+
+def test_command_line_builds_layers(spark, tmp_path):
+    from tripkit.__main__ import main
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.csv").write_text(
+        "DATA_INICIO;DATA_FIM;CATEGORIA;LOCAL_INICIO;LOCAL_FIM;PROPOSITO;DISTANCIA\n"
+        "01-02-2016 1:25;01-02-2016 1:40;Negocio;A;B;Reunião;6.6\n"
+        "01-02-2016 2:25;01-02-2016 2:40;Pessoal;A;UNK;;0.1\n", encoding="utf-8")
+    main(["layers", "--source", str(src), "--target", str(tmp_path / "out")])
+    gold = spark.read.parquet(str(tmp_path / "out" / "gold")).collect()
+    assert len(gold) == 1 and gold[0].QT_CORR == 2 and gold[0].VL_AVG_DIST == 3.4
