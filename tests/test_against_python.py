@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tripkit.operators import corpus as corpus_ops
 from tripkit.operators import encoding
 from tripkit.plans import corpus, layered, scoring, tagging, trips
 
@@ -247,7 +248,7 @@ def test_saved_tagger_reloads_with_identical_predictions(spark, data_root, tmp_p
 
     from tripkit.operators import tagging as ops
     path = f"{data_root}/sf0.001"
-    sents = corpus.split_three_ways(corpus.corpus.tagged_valid(corpus.sentences(spark, path)))
+    sents = corpus.split_three_ways(corpus_ops.tagged_valid(corpus.sentences(spark, path)))
     model = ops.fit_tagger(sents.where("split = 'train'"))
     model.write().overwrite().save(str(tmp_path / "m"))
     again = PipelineModel.load(str(tmp_path / "m"))
@@ -333,13 +334,13 @@ def test_decoded_tags_match_python(spark, data_root):
 
 def test_name_leakage_matches_its_split(spark, data_root):
     path = f"{data_root}/sf0.001"
-    rows = corpus.split_three_ways(corpus.corpus.tagged_valid(corpus.sentences(spark, path))).collect()
+    rows = corpus.split_three_ways(corpus_ops.tagged_valid(corpus.sentences(spark, path))).collect()
     names = defaultdict(Counter)
     for r in rows:
         for a, b in spans(r.tags):
             names[r.split][" ".join(r.tokens[a:b])] += 1
     exp = {(s, e, c, e in names["train"]) for s in ("validation", "test") for e, c in names[s].items()}
-    got = {tuple(r) for r in corpus.corpus.name_leakage(spark.createDataFrame(rows)).collect()}
+    got = {tuple(r) for r in corpus_ops.name_leakage(spark.createDataFrame(rows)).collect()}
     assert got == exp
 
 

@@ -58,12 +58,15 @@ def merge_by_key(
     key: Sequence[str] = ("file_name", "line_no"),
     order: str = "loaded_at",
     date_col: str = "DT_REFE",
+    seen_files: DataFrame | None = None,
 ) -> list[date | None]:
     """Upsert ``incoming`` into the layer by ``key``; the greatest ``order`` wins.
 
     Returns the dates whose partitions were rewritten.  An older row never
     replaces a newer one, so merging deliveries in any order or grouping
-    gives the same layer.
+    gives the same layer.  ``seen_files`` (file names already merged
+    before) narrows the search for older versions to redelivered files and
+    skips it when there are none.
     """
     key = list(key)
     incoming = incoming.select(*schema.fieldNames())
@@ -73,8 +76,14 @@ def merge_by_key(
         merged = latest_delivery(incoming, key, order).select(*schema.fieldNames())
         write_layer(merged, root, layer, date_col, mode="static")
         return distinct_dates(incoming, date_col)
-    older = current.join(incoming.select(*key).distinct(), key, "left_semi")
-    touched = distinct_dates(older.select(date_col).unionByName(incoming.select(date_col)), date_col)
+    keys = incoming.select(*key).distinct()
+    if seen_files is not None:
+        keys = keys.join(seen_files.select("file_name").distinct(), "file_name", "left_semi")
+    if seen_files is not None and not keys.limit(1).collect():
+        touched = distinct_dates(incoming, date_col)
+    else:
+        older = current.join(keys, key, "left_semi")
+        touched = distinct_dates(older.select(date_col).unionByName(incoming.select(date_col)), date_col)
     affected = current.where(dates_filter(date_col, touched))
     merged = (
         latest_delivery(affected.unionByName(incoming), key, order)

@@ -245,7 +245,11 @@ def ingest_deliveries(
         rows = records.where(key == b)
         if finished is not None:
             rows = rows.join(finished, ["file_name", "loaded_at"], "left_anti")
-        touched = merge_by_key(spark, root, "silver", to_silver_rows(rows), ts.SILVER_SCHEMA)
+        seen = _finished(spark, root)
+        touched = merge_by_key(
+            spark, root, "silver", to_silver_rows(rows), ts.SILVER_SCHEMA,
+            seen_files=seen if seen is not None else spark.createDataFrame([], "file_name string"),
+        )
         if maintain_gold and touched:
             silver = read_layer(spark, root, "silver", ts.SILVER_SCHEMA).where(dates_filter(ts.REF_DATE, touched))
             gold = summaries.daily_summary(silver).checkpoint()
