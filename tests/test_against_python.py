@@ -370,6 +370,7 @@ def test_command_line_builds_layers(spark, tmp_path):
     from tripkit.__main__ import main
     src = tmp_path / "in"
     src.mkdir()
+    # A made-up delivery file.
     (src / "a.csv").write_text(
         "DATA_INICIO;DATA_FIM;CATEGORIA;LOCAL_INICIO;LOCAL_FIM;PROPOSITO;DISTANCIA\n"
         "01-02-2016 1:25;01-02-2016 1:40;Negocio;A;B;Reunião;6.6\n"

@@ -1,4 +1,4 @@
-"""Tagging, splitting and text rules on small rows built here."""
+"""Tagging, splitting and text rules on small rows built here (names and texts are made up)."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Trip cleaning and gold summary on small rows built here, including odd values."""
+"""Trip cleaning and gold summary on small made-up rows, including odd values."""
 
 import datetime as dt
 
