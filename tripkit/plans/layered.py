@@ -222,7 +222,7 @@ def ingest_deliveries(
     spark: SparkSession,
     records: DataFrame,
     root: str,
-    batch_days: int = 92,
+    batch_days: int = 183,
     max_batches: int | None = None,
     maintain_gold: bool = True,
 ) -> int:
@@ -265,7 +265,7 @@ def ingest_deliveries(
     return len(batches)
 
 
-def trip_incremental_ingest(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
+def trip_incremental_ingest(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """Ingest every delivery incrementally, stopping once part-way and restarting; return gold."""
     root = run_folder(spark, "incremental")
     records = trips(spark, data_dir)
