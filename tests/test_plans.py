@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -36,3 +37,15 @@ def test_day_filter_prunes_gold_partitions(spark, tmp_path):
     text = plan_text(back)
     assert "PartitionFilters: [isnotnull(DT_REFE" in text
     assert [r.QT_CORR for r in back.collect()] == [1]
+
+
+def test_multi_column_reports_scan_the_source_once(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    for fn in (trips.value_counts, trips.null_rows, trips.source_profile_report, trips.top_values):
+        text = plan_text(fn(spark, path))
+        assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1, fn.__name__
+
+
+def test_top_values_limits_each_column_before_the_window(spark, data_root):
+    text = plan_text(trips.top_values(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in text
