@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from tripkit.functions import tags as T
 from tripkit.functions.text import SENTENCE_PUNCTUATION, title_case, word_tokens

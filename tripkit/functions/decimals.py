@@ -19,11 +19,6 @@ def as_decimal(c) -> Column:
     return c.cast(MEASURE_TYPE)
 
 
-def round_half_up(c, digits: int = 1) -> Column:
-    """Round a double through its decimal text, half away from zero; result double."""
-    return F.round(as_decimal(c), digits).cast("double")
-
-
 def exact_mean(total: str, n: str, digits: int = 1) -> Column:
     """Round ``total / n`` half up to ``digits`` decimals, exactly.
 

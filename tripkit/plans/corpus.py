@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripkit.functions.text import DEFAULT_PUNCTUATION, SENTENCE_PUNCTUATION, word_tokens
+from tripkit.functions.text import DEFAULT_PUNCTUATION, word_tokens
 from tripkit.operators import corpus, sampling
 from tripkit.session import run_folder, table, use_utc
 from tripkit.sources import corpus_files
@@ -176,10 +176,3 @@ def json_write(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType(corpus_files.SENTENCE_SCHEMA.fields + [T.StructField("origin", T.StringType())])
     return corpus_files.read_json(spark, path, schema).select("sentence_id", "origin", "tokens", "tags")
 
-
-__all__ = [
-    "holdout_split", "three_way_split", "corpus_validation", "corpus_dedup", "name_leakage_check",
-    "tag_distribution", "entity_span_stats", "encode_labels", "bio_tag", "tokenize_words",
-    "lexicon_normalize", "lexicon_scan", "lexicon_export", "lexicon_build_job", "sample_entities",
-    "render_templates", "labelled_corpus_job", "json_write", "SENTENCE_PUNCTUATION",
-]
