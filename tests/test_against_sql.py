@@ -83,6 +83,7 @@ CORPUS_QUERIES = [
     (corpus, "corpus_validation"), (corpus, "tag_distribution"), (corpus, "entity_span_stats"),
     (corpus, "corpus_dedup"), (corpus, "tokenize_words"), (corpus, "lexicon_scan"), (corpus, "lexicon_export"),
     (corpus, "lexicon_build_job"), (corpus, "json_write"), (tagging, "group_entities"),
+    (corpus, "lexicon_normalize"),
 ]
 
 

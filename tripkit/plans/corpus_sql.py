@@ -123,3 +123,21 @@ SELECT 'sobrenome', CAST(row_number() OVER (ORDER BY line_no) - 1 AS BIGINT), en
 """
 
 JSON_WRITE_SQL = "SELECT sentence_id, origin, tokens, tags FROM tagged_sentences"
+
+LEXICON_NORMALIZE_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(nfc_normalize(nome), '^""" + WS + "+|" + WS + r"""+$', '', 'g') AS s,
+         ocorrencias, sexo
+  FROM given_names WHERE nome IS NOT NULL
+), chars AS (
+  SELECT *, regexp_extract_all(s, '.', 0) AS ch FROM c WHERE s <> ''
+), titled AS (
+  SELECT array_to_string(list_transform(ch, lambda x, i: CASE
+      WHEN regexp_full_match(x, '[\pL\pM]') AND (i = 1 OR NOT regexp_full_match(ch[i - 1], '[\pL\pM]'))
+      THEN upper(x) ELSE lower(x) END), '') AS name, ocorrencias, sexo
+  FROM chars
+)
+SELECT name, CAST(count(*) AS BIGINT) AS rows, CAST(sum(ocorrencias) AS BIGINT) AS registrations,
+  coalesce(list_sort(list_distinct(list(sexo) FILTER (WHERE sexo IS NOT NULL))), []) AS sexes
+FROM titled GROUP BY name
+"""
