@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tripkit.plans import corpus, corpus_sql, layered, message_sql, tagging, trip_sql, trips
+from tripkit.plans import corpus, corpus_sql, layered, message_sql, scoring, scoring_sql, tagging, trip_sql, trips
 
 TRIP_QUERIES = [
     "daily_summary", "reference_date", "cast_columns", "fill_missing", "null_rows", "invalid_measure_rows",
@@ -43,7 +43,8 @@ def rows(pdf):
 
 def duck(folder):
     con = duckdb.connect()
-    for t in ("trip_records", "message_texts", "tagged_sentences", "given_names", "surnames"):
+    for t in ("trip_records", "message_texts", "tagged_sentences", "given_names", "surnames",
+              "subword_vocab", "tagger_outputs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
@@ -104,3 +105,28 @@ def test_label_ids_match_sql(spark, data_root):
     got = sorted(map(key, corpus.encode_labels(spark, path).collect()), key=repr)
     exp = sorted(map(key, duck(path).execute(corpus_sql.ENCODE_LABELS_SQL).fetchall()), key=repr)
     assert got == exp
+
+
+def _plain(rows):
+    def c(x):
+        if isinstance(x, list):
+            return tuple(c(y) for y in x)
+        if isinstance(x, float):
+            return round(x, 9)
+        if hasattr(x, "isoformat"):
+            return str(x).replace("T", " ")
+        return x
+    return sorted((tuple(c(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("module,sqlmod,name", [
+    (scoring, scoring_sql, "subword_encode"), (scoring, scoring_sql, "align_labels"),
+    (scoring, scoring_sql, "subword_vocab_coverage"), (scoring, scoring_sql, "decode_predictions"),
+    (scoring, scoring_sql, "entity_metrics"), (scoring, scoring_sql, "evaluate_predictions_job"),
+    (scoring, scoring_sql, "model_comparison"), (tagging, corpus_sql, "lexicon_tag_texts"),
+])
+def test_encoding_and_scoring_match_sql(spark, data_root, module, sqlmod, name):
+    path = f"{data_root}/odd"
+    got = _plain(getattr(module, name)(spark, path).collect())
+    exp = _plain(duck(path).execute(getattr(sqlmod, name.upper() + "_SQL")).fetchall())
+    assert got == exp

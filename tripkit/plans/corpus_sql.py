@@ -141,3 +141,45 @@ SELECT name, CAST(count(*) AS BIGINT) AS rows, CAST(sum(ocorrencias) AS BIGINT)
   coalesce(list_sort(list_distinct(list(sexo) FILTER (WHERE sexo IS NOT NULL))), []) AS sexes
 FROM titled GROUP BY name
 """
+
+_TITLE = r"""array_to_string(list_transform(ch, lambda x, i: CASE
+      WHEN regexp_full_match(x, '[\pL\pM]') AND (i = 1 OR NOT regexp_full_match(ch[i - 1], '[\pL\pM]'))
+      THEN upper(x) ELSE lower(x) END), '')"""
+
+LEXICON_TAG_TEXTS_SQL = r"""
+WITH raw_names AS (
+  SELECT 'f' AS kind, regexp_replace(nfc_normalize(nome), '^""" + WS + "+|" + WS + r"""+$', '', 'g') AS s
+  FROM given_names WHERE nome IS NOT NULL
+  UNION ALL
+  SELECT 's', regexp_replace(nfc_normalize(line), '^""" + WS + "+|" + WS + r"""+$', '', 'g') FROM surnames
+), names AS (
+  SELECT DISTINCT kind, """ + _TITLE + r""" AS token
+  FROM (SELECT kind, regexp_extract_all(s, '.', 0) AS ch FROM raw_names WHERE s <> '')
+), toks AS (
+  SELECT text_id, list_filter(regexp_split_to_array(
+      regexp_replace(nfc_normalize(body), '([.,?!])', ' \1', 'g'), '""" + WS + r"""+'), lambda x: x <> '') AS t
+  FROM message_texts WHERE body IS NOT NULL
+), words AS (
+  SELECT text_id, CAST(i - 1 AS INTEGER) AS position, t[i] AS token
+  FROM (SELECT text_id, t, unnest(generate_series(1, len(t))) AS i FROM toks WHERE len(t) > 0)
+), flagged AS (
+  SELECT w.*, f.token IS NOT NULL AS f, s.token IS NOT NULL AS s
+  FROM words w
+  LEFT JOIN (SELECT token FROM names WHERE kind = 'f') f ON f.token = w.token
+  LEFT JOIN (SELECT token FROM names WHERE kind = 's') s ON s.token = w.token
+), runs AS (
+  SELECT *, sum(CASE WHEN s THEN 0 ELSE 1 END) OVER (PARTITION BY text_id ORDER BY position) AS run
+  FROM flagged
+), ext AS (
+  SELECT *, s AND coalesce(max(CAST(f AS INTEGER)) OVER (PARTITION BY text_id, run ORDER BY position
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 1, false) AS is_ext
+  FROM runs
+), starts AS (
+  SELECT *, f AND NOT is_ext AS is_start FROM ext
+), numbered AS (
+  SELECT *, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY text_id ORDER BY position) AS mid FROM starts
+)
+SELECT text_id, CAST(min(position) AS INTEGER) AS start_token, CAST(count(*) AS INTEGER) AS n_tokens,
+  string_agg(token, ' ' ORDER BY position) AS mention
+FROM numbered WHERE is_start OR is_ext GROUP BY text_id, mid
+"""
