@@ -124,6 +124,7 @@ def _plain(rows):
     (scoring, scoring_sql, "subword_vocab_coverage"), (scoring, scoring_sql, "decode_predictions"),
     (scoring, scoring_sql, "entity_metrics"), (scoring, scoring_sql, "evaluate_predictions_job"),
     (scoring, scoring_sql, "model_comparison"), (tagging, corpus_sql, "lexicon_tag_texts"),
+    (corpus, corpus_sql, "bio_tag"),
 ])
 def test_encoding_and_scoring_match_sql(spark, data_root, module, sqlmod, name):
     path = f"{data_root}/odd"

@@ -183,3 +183,47 @@ SELECT text_id, CAST(min(position) AS INTEGER) AS start_token, CAST(count(*) AS
   string_agg(token, ' ' ORDER BY position) AS mention
 FROM numbered WHERE is_start OR is_ext GROUP BY text_id, mid
 """
+
+# Entity spans as {s, e} (1-based start, exclusive end) of the list column t.
+_SPAN_LIST = r"""list_transform(
+    list_filter(range(1, len(t) + 1),
+      lambda i: t[i] = 'B-PER' OR (t[i] = 'I-PER' AND (i = 1 OR t[i - 1] = 'O'))),
+    lambda s: {'s': s, 'e': s + coalesce(nullif(list_position(
+        list_transform(t[s + 1:], lambda x: x <> 'I-PER'), true), 0), len(t) - s + 1)})"""
+
+BIO_TAG_SQL = "WITH " + _USABLE + r"""
+, spans AS (
+  SELECT sentence_id, tokens, """ + _SPAN_LIST.replace("t[", "tags[").replace("len(t)", "len(tags)") + r""" AS sp
+  FROM usable
+), all_names AS (
+  SELECT sentence_id, tokens,
+    list_transform(sp, lambda x: array_to_string(tokens[x.s:x.e - 1], ' ')) AS nms FROM spans
+), named AS (
+  SELECT sentence_id, tokens, list_filter(nms, lambda nm, i: list_position(nms, nm) = i) AS names
+  FROM all_names
+), tagged AS (
+  SELECT sentence_id,
+    list_reduce(names, lambda acc, nm:
+      CASE WHEN coalesce(list_position(tokens, string_split(nm, ' ')[1]), 0) = 0 THEN acc
+      ELSE list_transform(acc, lambda t, j: CASE
+        WHEN j = list_position(tokens, string_split(nm, ' ')[1]) THEN 'B-PER'
+        WHEN j > list_position(tokens, string_split(nm, ' ')[1])
+         AND j < list_position(tokens, string_split(nm, ' ')[1]) + len(string_split(nm, ' ')) THEN 'I-PER'
+        ELSE t END) END,
+      list_transform(tokens, lambda x: 'O')) AS first_word,
+    list_reduce(
+      list_transform(list_sort(list_transform(names, lambda nm, i:
+        {'nk': -len(string_split(nm, ' ')), 'i': i, 'nm': nm})), lambda r: r.nm),
+      lambda acc, nm: list_reduce(range(1, len(tokens) + 1), lambda a, i:
+        CASE WHEN tokens[i:i + len(string_split(nm, ' ')) - 1] = string_split(nm, ' ')
+              AND len(list_filter(a[i:i + len(string_split(nm, ' ')) - 1], lambda x: x <> 'O')) = 0
+        THEN list_transform(a, lambda t, j: CASE WHEN j = i THEN 'B-PER'
+               WHEN j > i AND j < i + len(string_split(nm, ' ')) THEN 'I-PER' ELSE t END)
+        ELSE a END, acc),
+      list_transform(tokens, lambda x: 'O')) AS whole_name
+  FROM named
+)
+SELECT sentence_id, 'first_word' AS mode, first_word AS tags FROM tagged
+UNION ALL
+SELECT sentence_id, 'whole_name', whole_name FROM tagged
+"""
