@@ -22,6 +22,8 @@ from tripkit.operators.profiling import latest_delivery
 from tripkit.sources.layers import layer_path, read_layer, write_layer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many redelivered file names become a filter pushed into the scan.
+PUSHED_FILE_LIMIT = 10_000
 
 
 def dates_filter(column: str, dates: Sequence[date | None]):
@@ -65,8 +67,10 @@ def merge_by_key(
     Returns the dates whose partitions were rewritten.  An older row never
     replaces a newer one, so merging deliveries in any order or grouping
     gives the same layer.  ``seen_files`` (file names already merged
-    before) narrows the search for older versions to redelivered files and
-    skips it when there are none.
+    before) narrows the search for older versions to redelivered files:
+    none skips it, a few become a filter pushed into the scan (silver is
+    written sorted by key, so row-group statistics prune), many fall back
+    to a semi-join on the key.
     """
     key = list(key)
     incoming = incoming.select(*schema.fieldNames())
@@ -74,15 +78,22 @@ def merge_by_key(
         current = read_layer(spark, root, layer, schema)
     except FileNotFoundError:
         merged = latest_delivery(incoming, key, order).select(*schema.fieldNames())
-        write_layer(merged, root, layer, date_col, mode="static")
+        write_layer(merged, root, layer, date_col, mode="static", sort_by=key)
         return distinct_dates(incoming, date_col)
     keys = incoming.select(*key).distinct()
+    candidates = current
     if seen_files is not None:
-        keys = keys.join(seen_files.select("file_name").distinct(), "file_name", "left_semi")
-    if seen_files is not None and not keys.limit(1).collect():
+        redelivered = (
+            incoming.select("file_name").distinct()
+            .join(seen_files.select("file_name").distinct(), "file_name", "left_semi")
+        )
+        names = [r[0] for r in redelivered.limit(PUSHED_FILE_LIMIT + 1).collect()]
+        if len(names) <= PUSHED_FILE_LIMIT:
+            candidates = current.where(F.col("file_name").isin(names)) if names else None
+    if candidates is None:
         touched = distinct_dates(incoming, date_col)
     else:
-        older = current.join(keys, key, "left_semi")
+        older = candidates.join(keys, key, "left_semi")
         touched = distinct_dates(older.select(date_col).unionByName(incoming.select(date_col)), date_col)
     affected = current.where(dates_filter(date_col, touched))
     merged = (
@@ -90,7 +101,7 @@ def merge_by_key(
         .select(*schema.fieldNames())
         .checkpoint()
     )
-    write_layer(merged, root, layer, date_col, mode="dynamic")
+    write_layer(merged, root, layer, date_col, mode="dynamic", sort_by=key)
     kept = set(distinct_dates(merged, date_col))
     emptied = [d for d in touched if d not in kept]
     if emptied:
