@@ -256,6 +256,8 @@ def test_saved_tagger_reloads_with_identical_predictions(spark, data_root, tmp_p
     a = sorted(map(tuple, ops.predict_sentences(model, held).collect()))
     b = sorted(map(tuple, ops.predict_sentences(again, held).collect()))
     assert a == b
+    refit = ops.fit_tagger(sents.where("split = 'train'"))
+    assert sorted(map(tuple, ops.predict_sentences(refit, held).collect())) == a
 
 
 def test_restarted_ingest_equals_one_run(spark, data_root, tmp_path):
