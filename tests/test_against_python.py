@@ -380,3 +380,17 @@ def test_command_line_builds_layers(spark, tmp_path):
     main(["layers", "--source", str(src), "--target", str(tmp_path / "out")])
     gold = spark.read.parquet(str(tmp_path / "out" / "gold")).collect()
     assert len(gold) == 1 and gold[0].QT_CORR == 2 and gold[0].VL_AVG_DIST == 3.4
+
+
+def test_hot_place_is_counted_exactly(spark):
+    # Made-up trips: one pick-up place holds a third of all rows.
+    from pyspark.sql import Row
+
+    from tripkit.operators import profiling
+    rows = [Row(DATA_INICIO=f"01-{1 + i % 28:02d}-2024 1:00", LOCAL_INICIO="Terminal" if i % 3 == 0 else f"p{i % 500}",
+                DISTANCIA=1.0) for i in range(30000)]
+    df = spark.createDataFrame(rows).repartition(16)
+    per_day = profiling.place_daily_counts(df).where(F.col("LOCAL_INICIO") == "Terminal").agg(F.sum("trips")).first()[0]
+    assert per_day == 10000
+    top = {r.LOCAL_INICIO: r.est_trips for r in profiling.approx_top_places(df).collect()}
+    assert top == {"Terminal": 10000.0}
