@@ -32,3 +32,27 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     assert streamed == expected
     daily.run_daily_summary(spark, landing, root, ckpt)
     assert sorted(map(tuple, daily.read_gold(spark, root).collect()), key=repr) == expected
+
+
+def test_streaming_mentions_are_written_once(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripkit.operators import corpus, tagging
+    from tripkit.streaming import mentions
+
+    path = f"{data_root}/sf0.001"
+    train = corpus.tagged_valid(spark.read.parquet(f"{path}/tagged_sentences.parquet"))
+    model = tagging.fit_tagger(train, max_iter=20)
+    texts = spark.read.parquet(f"{path}/message_texts.parquet").withColumn(
+        "received_at", F.col("received_at").cast("timestamp"))
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    texts.where("text_id % 2 = 0").write.parquet(landing, mode="append")
+    mentions.run_text_tagging(spark, model, landing, out, ckpt)
+    texts.where("text_id % 2 = 1").write.parquet(landing, mode="append")
+    mentions.run_text_tagging(spark, model, landing, out, ckpt)
+    mentions.run_text_tagging(spark, model, landing, out, ckpt)
+    streamed = sorted(map(tuple, mentions.read_mentions(spark, out).collect()), key=repr)
+    words = tagging.predict_words(model, tagging.text_word_rows(texts))
+    batch = sorted(map(tuple, tagging.mentions_from_words(words, texts).collect()), key=repr)
+    assert [r[:5] for r in streamed] == [r[:5] for r in batch]
+    assert len({r[:2] for r in streamed}) == len(streamed)
