@@ -394,3 +394,14 @@ def test_hot_place_is_counted_exactly(spark):
     assert per_day == 10000
     top = {r.LOCAL_INICIO: r.est_trips for r in profiling.approx_top_places(df).collect()}
     assert top == {"Terminal": 10000.0}
+
+
+def test_tagger_error_report_covers_the_test_split(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    rows = tagging.tagger_error_report(spark, path).collect()
+    shares = defaultdict(float)
+    for r in rows:
+        shares[(r.origin, r.true_tag)] += r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+    test = corpus.split_three_ways(corpus_ops.valid_sentences(corpus.sentences(spark, path))).where("split = 'test'")
+    assert sum(r.positions for r in rows) == sum(len(r.tokens) for r in test.collect())

@@ -149,3 +149,25 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.approx_distinct_bodies(messages(spark, data_dir))
+
+
+def tagger_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the saved tagger on the test split, per origin.
+
+    The split is the training job's own (same validity rule and seeds), so
+    no sentence seen in fitting is scored.  One row per (origin, true tag,
+    predicted tag): token positions, and their share of that true tag's
+    positions in the origin.
+    """
+    model = saved_model(spark, data_dir)
+    valid = corpus.valid_sentences(sentences(spark, data_dir))
+    test = split_three_ways(valid).where(F.col("split") == "test")
+    pred = tagging.predict_sentences(model, test.select("sentence_id", "tokens"))
+    pairs = test.select("sentence_id", "origin", "tags").join(pred, "sentence_id").select(
+        "origin", F.explode(F.arrays_zip(F.col("tags").alias("t"), F.col("pred_tags").alias("p"))).alias("z")
+    )
+    counts = pairs.groupBy("origin", F.col("z.t").alias("true_tag"), F.col("z.p").alias("pred_tag")).agg(
+        F.count(F.lit(1)).alias("positions")
+    )
+    per_true = Window.partitionBy("origin", "true_tag")
+    return counts.withColumn("share", F.col("positions") / F.sum("positions").over(per_true))
