@@ -405,3 +405,25 @@ def test_tagger_error_report_covers_the_test_split(spark, data_root):
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
     test = corpus.split_three_ways(corpus_ops.valid_sentences(corpus.sentences(spark, path))).where("split = 'test'")
     assert sum(r.positions for r in rows) == sum(len(r.tokens) for r in test.collect())
+
+
+def test_lexicon_coverage_matches_python(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    firsts = {title(unicodedata.normalize("NFC", r.nome).strip())
+              for r in spark.read.parquet(f"{path}/given_names.parquet").collect()
+              if r.nome is not None and unicodedata.normalize("NFC", r.nome).strip()}
+    lasts = {title(unicodedata.normalize("NFC", r.line).strip())
+             for r in spark.read.parquet(f"{path}/surnames.parquet").collect()
+             if unicodedata.normalize("NFC", r.line).strip()}
+    channel = {r.text_id: r.channel for r in spark.read.parquet(f"{path}/message_texts.parquet").collect()}
+    exp = defaultdict(lambda: [0, 0, 0, 0])
+    for m in tagging.text_tagging_job(spark, path).collect():
+        w = unicodedata.normalize("NFC", m.mention).split(" ")
+        e = exp[channel[m.text_id]]
+        e[0] += 1
+        e[1] += w[0] in firsts
+        e[2] += len(w) > 1
+        e[3] += len(w) > 1 and w[-1] in lasts
+    got = {r.channel: [r.mentions, r.first_known, r.multi_word, r.last_known]
+           for r in tagging.lexicon_coverage(spark, path).collect()}
+    assert got == dict(exp)

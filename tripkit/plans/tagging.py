@@ -171,3 +171,34 @@ def tagger_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_true = Window.partitionBy("origin", "true_tag")
     return counts.withColumn("share", F.col("positions") / F.sum("positions").over(per_true))
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: tagged mentions and how many the name lexicons already know.
+
+    Mentions are those of ``text_mentions`` (saved model).  ``first_known``
+    counts mentions whose first word is a normalized first name;
+    ``last_known`` counts multi-word mentions whose last word is a
+    normalized surname.  Lexicon sets are joined by word (broadcast under a
+    checked row limit), so frequent names never skew a shuffle.
+    """
+    texts = messages(spark, data_dir)
+    m = text_mentions(spark, data_dir, texts).join(texts.select("text_id", "channel"), "text_id")
+    words = F.split(nfc("mention"), " ")
+    m = m.select("channel", F.get(words, 0).alias("first"),
+                 F.when(F.size(words) > 1, F.element_at(words, -1)).alias("last"))
+    firsts = _normalized_names(table(spark, data_dir, "given_names"), "nome").distinct()
+    lasts = _normalized_names(table(spark, data_dir, "surnames"), "line").distinct()
+
+    def known(df, col, names, flag):
+        s = names.select(F.col("entry").alias(col)).withColumn(flag, F.lit(True))
+        s = F.broadcast(s) if s.count() <= corpus.BROADCAST_ROW_LIMIT else s
+        return df.join(s, col, "left")
+
+    m = known(known(m, "first", firsts, "fk"), "last", lasts, "lk")
+    return m.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if(F.coalesce("fk", F.lit(False))).alias("first_known"),
+        F.count("last").alias("multi_word"),
+        F.count_if(F.coalesce("lk", F.lit(False))).alias("last_known"),
+    )
