@@ -427,3 +427,14 @@ def test_lexicon_coverage_matches_python(spark, data_root):
     got = {r.channel: [r.mentions, r.first_known, r.multi_word, r.last_known]
            for r in tagging.lexicon_coverage(spark, path).collect()}
     assert got == dict(exp)
+
+
+def test_gold_change_log_chains_to_final_gold(spark, data_root):
+    path = f"{data_root}/odd"
+    log = sorted(layered.gold_change_log(spark, path).collect(), key=lambda r: r.batch)
+    last = {}
+    for r in log:
+        assert r.previous_trips == last.get(r.DT_REFE)
+        last[r.DT_REFE] = r.new_trips
+    final = {r.DT_REFE: r.QT_CORR for r in layered.trip_incremental_ingest(spark, path).collect()}
+    assert {d: n for d, n in last.items() if n is not None} == final

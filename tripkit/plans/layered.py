@@ -253,6 +253,7 @@ def ingest_deliveries(
         if maintain_gold and touched:
             silver = read_layer(spark, root, "silver", ts.SILVER_SCHEMA).where(dates_filter(ts.REF_DATE, touched))
             gold = summaries.daily_summary(silver).checkpoint()
+            record_gold_changes(spark, root, b, touched, gold)
             write_layer(gold, root, "gold", ts.REF_DATE, mode="dynamic")
             kept = set(distinct_dates(gold, ts.REF_DATE))
             gone = [d for d in touched if d not in kept]
@@ -265,6 +266,35 @@ def ingest_deliveries(
     return len(batches)
 
 
+GOLD_CHANGES = "_gold_changes"
+
+
+def record_gold_changes(spark: SparkSession, root: str, batch: int, touched, new_gold: DataFrame) -> None:
+    """Store, per touched date, the gold trip count before and after this batch.
+
+    Written under the batch's own folder with overwrite, so a batch redone
+    after a restart replaces its record instead of adding a second one.
+    """
+    d = ts.REF_DATE
+    try:
+        old = read_gold(spark, root).where(dates_filter(d, touched)).select(d, F.col("QT_CORR").alias("previous_trips"))
+    except FileNotFoundError:
+        old = spark.createDataFrame([], f"{d} date, previous_trips bigint")
+    new = new_gold.select(F.col(d).alias("_d"), F.col("QT_CORR").alias("new_trips"))
+    changes = old.join(new, F.col(d).eqNullSafe(F.col("_d")), "full").select(
+        F.coalesce(F.col(d), F.col("_d")).alias(d), "previous_trips", "new_trips"
+    )
+    changes.write.mode("overwrite").parquet(f"{root}/{GOLD_CHANGES}/batch={batch}")
+
+
+def gold_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every delivery incrementally and return, per batch and rewritten date, old and new trips."""
+    root = run_folder(spark, "incremental")
+    ingest_deliveries(spark, trips(spark, data_dir), root)
+    log = spark.read.parquet(f"{root}/{GOLD_CHANGES}")
+    return log.select(F.col("batch").cast("long"), ts.REF_DATE, "previous_trips", "new_trips")
+
+
 def trip_incremental_ingest(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """Ingest every delivery incrementally, stopping once part-way and restarting; return gold."""
     root = run_folder(spark, "incremental")
