@@ -24,11 +24,13 @@ DEFAULT_EXAMPLES = 5000
 
 
 def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled sentence table, with the session pinned to UTC."""
     use_utc(spark)
     return table(spark, data_dir, "tagged_sentences")
 
 
 def report_sizes(label: str, sizes: dict[str, int]) -> None:
+    """Log the sizes of a split."""
     log.warning("%s split sizes: %s", label, sizes)
 
 
@@ -42,6 +44,7 @@ def holdout_split(spark: SparkSession, data_dir: str, ratio: float = 0.1, seed:
 
 
 def split_three_ways(df: DataFrame, test_seed: int = DEFAULT_SEED) -> DataFrame:
+    """Label rows train, validation or test with exact sizes; sizes are logged."""
     out, sizes = sampling.three_way(df, "sentence_id", test_seed=test_seed)
     report_sizes("three-way", sizes)
     return out
@@ -61,6 +64,7 @@ def validate_corpus(spark: SparkSession, df: DataFrame, root: str) -> tuple[Data
 
 
 def corpus_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid sentences with their first failing reason; clean and quarantined rows are stored."""
     _, bad = validate_corpus(spark, sentences(spark, data_dir), run_folder(spark, "corpus-validation"))
     return bad.select("sentence_id", "reason")
 
@@ -74,27 +78,33 @@ def corpus_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity names in validation and test, and whether training also has them."""
     split = split_three_ways(corpus.tagged_valid(sentences(spark, data_dir)))
     return corpus.name_leakage(split)
 
 
 def tag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and tag: token positions and sentences holding the tag."""
     return corpus.tag_distribution(sentences(spark, data_dir))
 
 
 def entity_span_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and entity length: mentions and sentences holding one."""
     return corpus.entity_span_stats(sentences(spark, data_dir))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags mapped to label ids and back."""
     return corpus.encode_labels(sentences(spark, data_dir))
 
 
 def bio_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable sentence re-tagged from its own names by the first-word and whole-name rules."""
     return corpus.bio_tag_modes(sentences(spark, data_dir))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str, punctuation=DEFAULT_PUNCTUATION) -> DataFrame:
+    """Word tokens of each message body, with periods and commas split off."""
     texts = table(spark, data_dir, "message_texts")
     return texts.select("text_id", word_tokens("body", punctuation).alias("tokens"))
 
@@ -103,10 +113,12 @@ def tokenize_words(spark: SparkSession, data_dir: str, punctuation=DEFAULT_PUNCT
 
 
 def lexicon_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First names merged after NFC, stripping and title case, with counts and sexes."""
     return corpus.normalize_first_names(table(spark, data_dir, "given_names"))
 
 
 def lexicon_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surname lines stripped of surrounding white space, blanks dropped, repeats kept."""
     return corpus.strip_entries(table(spark, data_dir, "surnames"), "line", "line_no")
 
 
@@ -130,6 +142,7 @@ def build_lexicons(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 
 def lexicon_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lexicons built from their sources and stored as indexed tables."""
     return build_lexicons(spark, data_dir, run_folder(spark, "lexicons"))
 
 
@@ -143,11 +156,13 @@ def _generation_inputs(spark: SparkSession, data_dir: str):
 
 
 def sample_entities(spark: SparkSession, data_dir: str, n: int = DEFAULT_EXAMPLES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per example: a person, an optional second person and a city, drawn with a seed."""
     first, last, cities = _generation_inputs(spark, data_dir)
     return corpus.sample_entities(spark, n, seed, first, last, cities)
 
 
 def render_templates(spark: SparkSession, data_dir: str, n: int = DEFAULT_EXAMPLES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per example: a uniformly drawn template filled with its names and city."""
     ents = sample_entities(spark, data_dir, n, seed)
     return corpus.render_templates(ents, table(spark, data_dir, "sentence_templates"), seed)
 

@@ -69,6 +69,7 @@ def build_gold(spark: SparkSession, source: DataFrame, target_root: str) -> Data
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The stored gold layer with its columns in order."""
     return read_layer(spark, root, "gold", ts.GOLD_SCHEMA).select(*ts.GOLD_COLUMNS)
 
 
@@ -152,6 +153,7 @@ def reconcile_layers(spark: SparkSession, root: str, fail: bool = True) -> DataF
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, then compare their row counts per reference date."""
     root = run_folder(spark, "trip-layers")
     build_layers(spark, trips(spark, data_dir), root)
     return reconcile_layers(spark, root)

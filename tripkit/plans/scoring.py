@@ -11,22 +11,27 @@ from tripkit.session import run_folder, table, use_utc
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> encoding.Vocabulary:
+    """The sub-word vocabulary, size-checked and broadcast."""
     return encoding.Vocabulary(spark, table(spark, data_dir, "subword_vocab"))
 
 
 def encoded_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable sentences with sub-word ids, mask, word index and aligned labels."""
     return encoding.encode(corpus.tagged_valid(sentences(spark, data_dir)), vocabulary(spark, data_dir))
 
 
 def subword_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-length sub-word ids, attention mask and source-word index per usable sentence."""
     return encoded_valid(spark, data_dir).select("sentence_id", "input_ids", "attention_mask", "word_ids")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label ids for the 128 sub-word positions of each usable sentence."""
     return encoded_valid(spark, data_dir).select("sentence_id", "labels")
 
 
 def subword_vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin: words, unknown words, pieces and truncated sentences."""
     return encoding.coverage(corpus.tagged_valid(sentences(spark, data_dir)), vocabulary(spark, data_dir))
 
 
@@ -49,16 +54,19 @@ def encoded_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The external tagger scores, with the session pinned to UTC."""
     use_utc(spark)
     return table(spark, data_dir, "tagger_outputs")
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and predicted tags per scoring, ignored positions dropped."""
     scored = evaluation.distinct_scorings(outputs(spark, data_dir))
     return evaluation.decode(scored, encoded_valid(spark, data_dir))
 
 
 def entity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity precision, recall and F1 per model version."""
     return evaluation.entity_metrics(decode_predictions(spark, data_dir)).select(
         "model_version", "rows", "true_entities", "pred_entities", "correct", "precision", "recall", "f1"
     )

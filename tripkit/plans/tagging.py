@@ -22,6 +22,7 @@ from tripkit.session import run_folder, shared_root, spread, table, use_utc
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the tagger trained on this data folder is stored."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/tagger-model-{digest}"
 
@@ -34,6 +35,7 @@ def _evaluate(model: PipelineModel, split_rows: DataFrame) -> DataFrame:
 
 
 def train_and_save(spark: SparkSession, split_rows: DataFrame, path: str) -> PipelineModel:
+    """Fit the tagger on the train split, save it, and return it loaded from storage."""
     model = tagging.fit_tagger(split_rows.where(F.col("split") == "train"))
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
@@ -74,6 +76,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table, with the session pinned to UTC."""
     use_utc(spark)
     return table(spark, data_dir, "message_texts")
 
@@ -88,6 +91,7 @@ def tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_mentions(spark: SparkSession, data_dir: str, texts: DataFrame | None = None) -> DataFrame:
+    """Person mentions of message texts tagged by the saved model."""
     model = saved_model(spark, data_dir)
     texts = messages(spark, data_dir) if texts is None else texts
     words = tagging.predict_words(model, tagging.text_word_rows(texts))
@@ -111,6 +115,7 @@ def mask_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_mentions(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The 100 most frequent mention texts with occurrences and texts."""
     m = text_mentions(spark, data_dir)
     agg = m.groupBy("mention").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("text_id").alias("texts")
@@ -121,6 +126,7 @@ def top_mentions(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 def group_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of usable labelled sentences with offsets in the space-joined text."""
     return tagging.sentence_mentions(corpus.tagged_valid(sentences(spark, data_dir)))
 
 
@@ -140,14 +146,17 @@ def lexicon_tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and month: messages, null and blank bodies, characters, distinct bodies."""
     return msg.message_profile(messages(spark, data_dir))
 
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of messages with the same non-blank body."""
     return msg.duplicate_bodies(messages(spark, data_dir))
 
 
 def approx_distinct_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct bodies per channel (HyperLogLog++)."""
     return msg.approx_distinct_bodies(messages(spark, data_dir))
 
 
