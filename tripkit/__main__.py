@@ -14,6 +14,7 @@ from tripkit.plans.layered import run_from_csv
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the requested job."""
     parser = argparse.ArgumentParser(prog="tripkit")
     sub = parser.add_subparsers(dest="command", required=True)
     layers = sub.add_parser("layers", help="CSV deliveries -> raw, silver and gold Parquet layers")

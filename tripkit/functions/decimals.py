@@ -15,6 +15,7 @@ MEASURE_TYPE = f"decimal(28,{MEASURE_SCALE})"
 
 
 def as_decimal(c) -> Column:
+    """A double as an exact decimal through its shortest text."""
     c = F.col(c) if isinstance(c, str) else c
     return c.cast(MEASURE_TYPE)
 

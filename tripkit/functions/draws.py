@@ -15,6 +15,7 @@ COIN_RESOLUTION = 1_000_000
 
 
 def draw(seed: int, slot: str, row_id) -> Column:
+    """A 64-bit hash of (seed, slot, row id)."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
     return F.xxhash64(F.lit(seed), F.lit(slot), rid)
 

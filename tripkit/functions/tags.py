@@ -19,10 +19,12 @@ def _col(c) -> Column:
 
 
 def label_map() -> Column:
+    """Tag text to label id."""
     return F.create_map(*[x for i, t in enumerate(LABELS) for x in (F.lit(t), F.lit(i))])
 
 
 def id_map() -> Column:
+    """Label id to tag text."""
     return F.create_map(*[x for i, t in enumerate(LABELS) for x in (F.lit(i), F.lit(t))])
 
 
@@ -33,6 +35,7 @@ def tags_to_ids(tags) -> Column:
 
 
 def ids_to_tags(ids) -> Column:
+    """Label ids back to tag text; unknown ids give null elements."""
     m = id_map()
     return F.transform(_col(ids), lambda i: m[i])
 

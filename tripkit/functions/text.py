@@ -29,6 +29,7 @@ def is_missing(c, markers=MISSING_MARKERS) -> Column:
 
 
 def fill_missing_value(c, value: str = PLACEHOLDER, markers=MISSING_MARKERS) -> Column:
+    """The value, or ``value`` when it is null or a marker."""
     c = _col(c)
     return F.when(is_missing(c, markers), F.lit(value)).otherwise(c)
 
@@ -82,6 +83,7 @@ def title_case(c) -> Column:
 
 
 def punct_class(punctuation) -> str:
+    """A regex character class of the given marks."""
     return "[" + "".join("\\" + p for p in punctuation) + "]"
 
 

@@ -33,6 +33,7 @@ def quarantine(df: DataFrame, tokens: str = "tokens", tags: str = "tags") -> Dat
 
 
 def invalid_sentences(df: DataFrame) -> DataFrame:
+    """Sentences failing validation, with the first failing reason."""
     return quarantine(df).where(F.col("reason").isNotNull()).select("sentence_id", "reason")
 
 
@@ -92,6 +93,7 @@ def deduplicated(df: DataFrame) -> DataFrame:
 
 
 def encode_labels(df: DataFrame) -> DataFrame:
+    """Label ids of each sentence's tags and the tags decoded back."""
     ids = T.tags_to_ids("tags")
     return df.select("sentence_id", ids.alias("label_ids")).withColumn(
         "decoded", T.ids_to_tags("label_ids")
@@ -151,6 +153,7 @@ def lexicon(df: DataFrame, value: str, order: str, name: str) -> DataFrame:
 
 
 def lexicons(given_names: DataFrame, surnames: DataFrame) -> DataFrame:
+    """Both indexed lexicons (first names and surnames) in one table."""
     first = lexicon(first_name_values(given_names), "value", "seq", "nome")
     last = lexicon(surnames, "line", "line_no", "sobrenome")
     return first.unionByName(last)

@@ -50,6 +50,7 @@ def decode(scored: DataFrame, encoded: DataFrame, keep: Sequence[str] = ()) -> D
 
 
 def with_entity_counts(df: DataFrame, true_col: str = "true_tags", pred_col: str = "pred_tags") -> DataFrame:
+    """Add true, predicted and matching entity counts per row."""
     t, p = T.entity_spans(true_col), T.entity_spans(pred_col)
     return df.select(
         "*",
@@ -60,12 +61,14 @@ def with_entity_counts(df: DataFrame, true_col: str = "true_tags", pred_col: str
 
 
 def metric_columns():
+    """Precision and recall columns, 0 on empty denominators."""
     prec = F.when(F.col("pred_entities") > 0, F.col("correct") / F.col("pred_entities")).otherwise(0.0)
     rec = F.when(F.col("true_entities") > 0, F.col("correct") / F.col("true_entities")).otherwise(0.0)
     return prec, rec
 
 
 def finish_metrics(agg: DataFrame) -> DataFrame:
+    """Add precision, recall and F1 to summed entity counts."""
     prec, rec = metric_columns()
     out = agg.withColumn("precision", prec.cast("double")).withColumn("recall", rec.cast("double"))
     f1 = F.when(

@@ -87,17 +87,21 @@ def monthly_rollup(gold: DataFrame, date_col: str = ts.REF_DATE) -> DataFrame:
 
 
 def monthly_trips(gold: DataFrame) -> DataFrame:
+    """Trips per month."""
     return monthly_rollup(gold).select("mes", "QT_CORR")
 
 
 def monthly_purpose(gold: DataFrame) -> DataFrame:
+    """Meeting and other trips per month."""
     return monthly_rollup(gold).select("mes", "QT_CORR_REUNI", "QT_CORR_NAO_REUNI")
 
 
 def monthly_category(gold: DataFrame) -> DataFrame:
+    """Business and personal trips per month."""
     return monthly_rollup(gold).select("mes", "QT_CORR_NEG", "QT_CORR_PESS")
 
 
 def monthly_distance(gold: DataFrame) -> DataFrame:
+    """Monthly mean of daily means, largest maximum, smallest minimum."""
     return monthly_rollup(gold).select("mes", "VL_AVG_DIST", "VL_MAX_DIST", "VL_MIN_DIST")
 

@@ -23,6 +23,7 @@ from tripkit.sources.layers import read_layer, write_layer
 
 
 def running_day_state(stream: DataFrame) -> DataFrame:
+    """Running per-day counts and exact distance sums of a trip stream."""
     silver = cleaning.to_silver(cleaning.to_raw(stream))
     cat, purp = F.lower(ts.CATEGORY), F.lower(ts.PURPOSE)
     dist = as_decimal(ts.DISTANCE)
@@ -40,6 +41,7 @@ def running_day_state(stream: DataFrame) -> DataFrame:
 
 
 def finish_gold(state: DataFrame) -> DataFrame:
+    """Gold columns from the running state: rounded extremes and exact means."""
     return state.select(
         F.col(ts.REF_DATE).cast("date").alias(ts.REF_DATE),
         "QT_CORR", "QT_CORR_NEG", "QT_CORR_PESS",
@@ -74,4 +76,5 @@ def run_daily_summary(
 
 
 def read_gold(spark: SparkSession, target_root: str) -> DataFrame:
+    """The gold layer kept by the stream."""
     return read_layer(spark, target_root, "gold", ts.GOLD_SCHEMA).select(*ts.GOLD_COLUMNS)

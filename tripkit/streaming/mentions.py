@@ -28,6 +28,7 @@ def run_text_tagging(
     spark: SparkSession, model: PipelineModel, landing: str, output: str, checkpoint: str,
     files_per_batch: int = 4,
 ) -> None:
+    """Tag every text file now in ``landing`` (resuming from ``checkpoint``) and stop."""
     stream = spark.readStream.schema(TEXT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def tag_batch(batch: DataFrame, epoch: int) -> None:
@@ -45,4 +46,5 @@ def run_text_tagging(
 
 
 def read_mentions(spark: SparkSession, output: str) -> DataFrame:
+    """All mentions written so far."""
     return spark.read.parquet(output).select("text_id", "mention_no", "start", "end", "mention", "score")
