@@ -152,11 +152,33 @@ def _slices(docs: DataFrame, shards: int) -> DataFrame:
                 text = data[np.repeat(start - done + size, size) + np.arange(done[-1] if len(done) else 0)]
                 out = _by_shard(mark >> 32, {
                     "docs": ids[owner].astype(np.int64), "starts": (start - (ends - sizes)[owner]).astype(np.int32), "sizes": size.astype(np.uint8),
+                    "hashes": (mark & 0xFFFFFFFF).astype(np.uint32),
                 })
                 texts = _by_shard(np.repeat(mark >> 32, size), {"text": text})
                 yield out.append_column("text", texts.column("text"))
 
-    return docs.mapInArrow(cut, "shard long, docs binary, starts binary, sizes binary, text binary")
+    return docs.mapInArrow(cut, "shard long, docs binary, starts binary, sizes binary, hashes binary, text binary")
+
+
+def _repeated_parts(text: np.ndarray, begin: np.ndarray, width: np.ndarray, owner: np.ndarray) -> pd.DataFrame:
+    """(slice, from, to): parts of distinct slices, ordered by their document, that a slice of a smaller one has too."""
+    if not len(begin):
+        return pd.DataFrame({"slice": [], "from": [], "to": []}, dtype=np.int64)
+    ends = np.cumsum(width)
+    index = RunIndex(text[np.repeat(begin - ends + width, width) + np.arange(ends[-1])], width)
+    owners = owner[index.part[index.order]]
+    heads = index.matching_lengths()[index.order] < LENGTH
+    least = np.minimum.reduceat(owners, np.flatnonzero(heads))
+    repeated = np.zeros(len(owners), bool)
+    repeated[index.order] = least[np.cumsum(heads) - 1] < owners
+
+    at = np.flatnonzero(repeated)
+    part = index.part[at]
+    new = (np.diff(at) != 1) | (np.diff(part) != 0)
+    one, last = at[np.append(True, new)[: len(at)]], at[np.append(new, True)[: len(at)]]
+    part = index.part[one]
+    offset = (ends - width)[part]
+    return pd.DataFrame({"slice": part, "from": one - offset, "to": last - offset + LENGTH})
 
 
 def _repeated_slices(rows: pd.DataFrame) -> pd.DataFrame:
@@ -178,21 +200,15 @@ def _repeated_slices(rows: pd.DataFrame) -> pd.DataFrame:
     number = np.empty(len(first), np.int64)
     number[kind[first]] = np.arange(len(first))
 
-    width, owner = size[first], doc[first]
-    ends = np.cumsum(width)
-    index = RunIndex(text[np.repeat(begin[first] - ends + width, width) + np.arange(ends[-1])], width)
-    order = index.order
-    group = np.cumsum(index.matching_lengths()[order] < LENGTH) - 1
-    least = np.minimum.reduceat(owner[index.part[order]], np.flatnonzero(np.concatenate([[True], np.diff(group) > 0])))
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = least[group] < owner[index.part[order]]
+    # A slice that is the only one of its anchor has no other to be compared with.
+    hashes = _gather(rows, "hashes", "u4")[first]
+    alone = ~pd.Series(hashes).duplicated(keep=False).to_numpy()
+    indexed = np.flatnonzero(~alone)
+    parts = _repeated_parts(text, begin[first[indexed]], size[first[indexed]], doc[first[indexed]])
+    parts["slice"] = indexed[parts["slice"]]
 
     slice_of = number[kind]
-    whole = doc > owner[slice_of]
-    at = np.flatnonzero(repeated)
-    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | np.diff(index.part[at]).astype(bool)])) if len(at) else at
-    a, b = at[cuts], at[np.append(cuts[1:], len(at)) - 1] if len(at) else at
-    parts = pd.DataFrame({"slice": index.part[a], "from": a - (ends - width)[index.part[a]], "to": b - (ends - width)[index.part[a]] + LENGTH})
+    whole = doc > doc[first][slice_of]
     own = pd.DataFrame({"slice": slice_of[~whole], "doc_id": doc[~whole], "start": start[~whole]}).merge(parts, on="slice")
     return pd.DataFrame({
         "doc_id": np.concatenate([doc[whole], own["doc_id"]]).astype(np.int64),
