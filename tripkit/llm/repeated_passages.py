@@ -26,7 +26,7 @@ from tripkit.session import table
 LENGTH, ANCHOR = 50, 20
 SPAN = LENGTH - ANCHOR + 1
 #: Text for which one shard holds the anchors.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Text hashed at once, so that the work stays in the processor's cache.
 CHUNK = 1 << 18
 
@@ -110,7 +110,7 @@ def _gather(rows: pd.DataFrame, column: str, kind: str) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
-    """(doc_id, mark) of anchors that at least two of ``docs`` have; a few more may pass, as hashes are short."""
+    """(doc_id, mark: 32 bits of the hash) of anchors that at least two of ``docs`` have; a few more may pass, as hashes are short."""
 
     def scatter(batches):
         for batch in batches:
@@ -127,22 +127,26 @@ def shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
         cuts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
         several = np.minimum.reduceat(doc, cuts) != np.maximum.reduceat(doc, cuts)
         keep = np.repeat(several, np.diff(np.append(cuts, len(doc))))
-        return pd.DataFrame({"doc_id": doc[keep], "mark": rows["shard"].iloc[0] << 32 | hashes[keep].astype(np.int64)}).drop_duplicates()
+        return pd.DataFrame({"doc_id": doc[keep], "mark": hashes[keep].view(np.int32)}).drop_duplicates()
 
     sent = docs.select("doc_id", "text").mapInArrow(scatter, "shard long, docs binary, hashes binary")
-    return sent.groupBy("shard").applyInPandas(meet, "doc_id long, mark long")
+    return sent.groupBy("shard").applyInPandas(meet, "doc_id long, mark int")
 
 
 def _slices(docs: DataFrame, shards: int) -> DataFrame:
-    """The slices of ``docs`` (doc_id, text, marks) around anchors with one of the marks, by shard."""
+    """The slices of ``docs`` (doc_id, text, marks) around anchors with one of the marks, by shard.
+
+    Documents with null marks have none.
+    """
 
     def cut(batches):
         for batch in batches:
+            batch = batch.filter(batch.column("marks").is_valid())
             for ids, data, sizes, rows in _documents(batch):
                 at, start, count = find_anchors(data, sizes)
                 mark = _marks(data, at, shards)
                 marks = batch.column("marks").slice(rows.start, len(rows)).flatten().to_numpy()
-                keep = np.isin(mark, marks)
+                keep = np.isin(mark.astype(np.uint32).view(np.int32), marks)
                 mark, start, size = mark[keep], start[keep], count[keep] + LENGTH - 1
                 order = np.argsort(mark >> 32, kind="stable")
                 mark, start, size = mark[order], start[order], size[order]
@@ -217,22 +221,23 @@ def _repeated_slices(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, ranges, copy): the byte ranges of ``docs`` (doc_id, text) that a smaller doc_id has too.
+def repeated_ranges(texts: DataFrame) -> DataFrame:
+    """(doc_id, ranges, copy): the byte ranges of ``texts`` (doc_id long, text) that a smaller doc_id has too.
 
     Ranges may overlap and are in no order.  ``copy`` marks documents whose
     whole text occurs before; these have no ranges.  Others without repeated
     bytes are absent.  Rows must not repeat a doc_id.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), text_key().alias("key"), F.octet_length("text").alias("size"))
+    keyed = texts.select("doc_id", text_key().alias("key"), F.octet_length("text").alias("size"))
     keyed = stored(keyed.where(F.col("size") >= LENGTH), "keys")
     shards = (keyed.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
     copies = keyed.join(firsts, "key").where("doc_id > first").select("doc_id")
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= LENGTH)
     marks = shared_anchors(texts, shards).join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    found = _slices(texts.join(marks, "doc_id"), shards).groupBy("shard").applyInPandas(_repeated_slices, "doc_id long, `from` long, `to` long")
+    found = _slices(texts.join(marks, "doc_id", "left"), shards).groupBy("shard").applyInPandas(
+        _repeated_slices, "doc_id long, `from` long, `to` long"
+    )
     ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     return ranges.withColumn("copy", F.lit(False)).unionByName(
         copies.select("doc_id", F.array().cast(ranges.schema["ranges"].dataType).alias("ranges"), F.lit(True).alias("copy"))
@@ -265,7 +270,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             types = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    marked = docs.select(F.col("doc_id").cast("long"), "text").join(stored(repeated_ranges(docs), "ranges"), "doc_id", "left")
+    # Both joins to the texts are of the same form, so that Spark moves the texts once for the two.
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    marked = texts.join(repeated_ranges(texts), "doc_id", "left")
     return marked.mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
