@@ -49,7 +49,7 @@ class TokenCounter:
         self.table = WordTable(self._count)
 
     def _count(self, word: str) -> bytes:
-        if word in self.whole or word == " ":
+        if word in self.whole or word in (" ", SPACE):
             n = 1
         else:
             n = len(self.processor.encode(word[1:]))
