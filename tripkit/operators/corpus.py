@@ -24,7 +24,6 @@ from tripkit.functions.text import (
 )
 from tripkit.operators.sampling import dense_index
 
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def quarantine(df: DataFrame, tokens: str = "tokens", tags: str = "tags") -> DataFrame:
@@ -179,10 +178,6 @@ def normalize_first_names(given_names: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
-
-
 # ---------------------------------------------------------------- generation
 
 
@@ -194,7 +189,7 @@ def sample_entities(
 
     Lexicons are indexed tables (idx, entry).  Each choice is a seeded hash
     draw of the example id mapped to a lexicon index and resolved with an
-    equi-join; lexicons below a checked row count are broadcast.
+    equi-join.
     """
     sizes = {}
     for key, lx in (("first", first_names), ("last", surnames), ("city", cities)):
@@ -214,15 +209,17 @@ def sample_entities(
         uniform_index(seed, "city", "example_id", sizes["city"]).alias("c"),
     ).withColumn("l2", F.when(F.col("f2").isNotNull() & F.col("has_l2"), F.col("l2_any")))
 
-    def look(df, lx, size, key, out):
-        table = _maybe_broadcast(lx.select(F.col("idx").alias(key), F.col("entry").alias(out)), size)
-        return df.join(table, key, "left")
-
-    ex = look(ex, first_names, sizes["first"], "f1", "first1")
-    ex = look(ex, surnames, sizes["last"], "l1", "last1")
-    ex = look(ex, first_names, sizes["first"], "f2", "first2")
-    ex = look(ex, surnames, sizes["last"], "l2", "last2")
-    ex = look(ex, cities, sizes["city"], "c", "cidade")
+    def look(df, lx, key, out):
+        # Examples without this name look for a key of their own, so they don't meet in one task.
+        names = lx.select(F.col("idx").alias("_idx"), F.col("entry").alias(out))
+        wanted = F.coalesce(F.col(key), -1 - F.col("example_id"))
+        return df.withColumn("_key", wanted).join(names, F.col("_key") == F.col("_idx"), "left").drop("_key", "_idx")
+
+    ex = look(ex, first_names, "f1", "first1")
+    ex = look(ex, surnames, "l1", "last1")
+    ex = look(ex, first_names, "f2", "first2")
+    ex = look(ex, surnames, "l2", "last2")
+    ex = look(ex, cities, "c", "cidade")
     nome = title_case(F.concat_ws(" ", "first1", "last1"))
     nome2 = F.when(F.col("first2").isNotNull(), title_case(F.concat_ws(" ", "first2", "last2")))
     return ex.select("example_id", nome.alias("nome"), nome2.alias("nome2"), "cidade")
@@ -236,7 +233,7 @@ def render_templates(entities: DataFrame, templates: DataFrame, seed: int) -> Da
         raise ValueError("no templates")
     picked = entities.withColumn("t", uniform_index(seed, "template", "example_id", size))
     joined = picked.join(
-        _maybe_broadcast(indexed.select(F.col("idx").alias("t"), "template_id", "template"), size), "t"
+        indexed.select(F.col("idx").alias("t"), "template_id", "template"), "t"
     )
     filled = F.replace(
         F.replace(

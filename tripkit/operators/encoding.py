@@ -20,17 +20,16 @@ from tripkit.session import spread
 
 MAX_LENGTH = 128
 MAX_WORD_CHARS = 100
-VOCAB_ROW_LIMIT = 5_000_000
 SPECIAL = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 
 
 class Vocabulary:
-    """A piece -> id table small enough to ship to every executor (size checked)."""
+    """A piece -> id table, sent to every executor.
+
+    It belongs to the tagger model and doesn't grow with the corpus.
+    """
 
     def __init__(self, spark, vocab_df: DataFrame):
-        n = vocab_df.count()
-        if n > VOCAB_ROW_LIMIT:
-            raise ValueError(f"vocabulary of {n} pieces exceeds the broadcast limit {VOCAB_ROW_LIMIT}")
         pairs = {r["piece"]: int(r["piece_id"]) for r in vocab_df.select("piece", "piece_id").collect()}
         missing = [s for s in SPECIAL if s not in pairs]
         if missing:

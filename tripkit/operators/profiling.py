@@ -179,10 +179,10 @@ def latest_delivery(df: DataFrame, key: Sequence[str] = ts.LINE_KEY, order: str
 
     Uses a max-by aggregate over a struct instead of a window, so partial
     aggregation collapses repeats before the shuffle and a hot key never
-    has to be sorted in one task.
+    has to be sorted in one task.  A null ``order`` is the smallest.
     """
     others = [c for c in df.columns if c not in key]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_r")
+    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(order)).alias("_r")
     return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 

@@ -1,82 +1,67 @@
 """Exactly sized random splits and dense indexes, computed without a global sort.
 
 ``randomSplit`` gives approximate sizes and a global ``row_number`` runs in
-one task.  Here rows are ordered by a seeded hash draw and cut into hash
-range buckets; only per-bucket counts (at most ``buckets`` small rows) reach
-the driver.  Buckets below the cut are wholly selected, buckets above it
-are not, and only the one boundary bucket is ranked row by row.
+one task.  Here every row has a seeded hash draw, and a split takes the rows
+with the smallest draws.  The draw that cuts off exactly the wanted number is
+found by counting ever narrower ranges of draws over the id column alone.
+All rows are then labelled in one projection, without moving them.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.draws import draw
 
-DEFAULT_BUCKETS = 4096
+#: Bits of the draw that one round of counting tells apart; at most 4,096 counts are gathered.
+ROUND_BITS = 12
 
 
-def _boundary(counts: list[tuple[int, int]], k: int) -> tuple[int | None, int]:
-    """(bucket holding the k-th row, rows needed from it) over sorted (bucket, count)."""
-    seen = 0
-    for bucket, n in counts:
-        if seen + n >= k:
-            return bucket, k - seen
-        seen += n
-    return None, 0
+def smallest_draws(df: DataFrame, id_col: str, seed: int, size) -> tuple[Column, int, int]:
+    """A condition that holds for exactly ``size(n)`` of the ``n`` rows, that size, and ``n``.
 
-
-def _with_draw(df: DataFrame, id_col: str, seed: int, buckets: int) -> DataFrame:
-    shift = 64 - int(math.log2(buckets))
-    return df.withColumn("_draw", draw(seed, "split", id_col)).withColumn(
-        "_bucket", F.shiftright("_draw", shift)
-    )
-
-
-def _flag(d: DataFrame, id_col: str, counts: list[tuple[int, int]], k: int, flag: str) -> DataFrame:
-    if k <= 0:
-        return d.withColumn(flag, F.lit(False)).drop("_draw", "_bucket")
-    cut, need = _boundary(counts, k)
-    if cut is None:
-        return d.withColumn(flag, F.lit(True)).drop("_draw", "_bucket")
-    w = Window.partitionBy("_bucket").orderBy("_draw", id_col)
-    edge = d.where(F.col("_bucket") == cut).withColumn(flag, F.row_number().over(w) <= need)
-    rest = d.where(F.col("_bucket") != cut).withColumn(flag, F.col("_bucket") < cut)
-    return rest.unionByName(edge).drop("_draw", "_bucket")
-
-
-def flag_smallest(
-    df: DataFrame, id_col: str, k: int, seed: int, flag: str = "picked", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Add boolean ``flag``: true on exactly ``k`` rows, a uniform random subset for ``seed``.
-
-    The subset is the ``k`` rows with the smallest (draw, id); it depends only
-    on the seed and the ids.  Ids must be distinct.
+    The rows are a uniform random subset that depends only on the seed and
+    the ids, which must be distinct.
     """
-    d = _with_draw(df, id_col, seed, buckets)
-    counts = sorted((r[0], r[1]) for r in d.groupBy("_bucket").count().collect())
-    return _flag(d, id_col, counts, k, flag)
+    drawn = draw(seed, "split", id_col)
+    rows, shift, need, total = df.select(id_col, drawn.alias("_draw")), 64, None, 0
+    while True:
+        shift = max(shift - ROUND_BITS, 0)
+        part = F.shiftright("_draw", shift)
+        counts = sorted((r[0], r[1]) for r in rows.groupBy(part.alias("_part")).count().collect())
+        if need is None:
+            total = sum(n for _, n in counts)
+            need = wanted = size(total)
+            if wanted <= 0:
+                return F.lit(False), 0, total
+        for cut, n in counts:
+            if need <= n:
+                break
+            need -= n
+        if need == n:
+            return F.shiftright(drawn, shift) <= F.lit(cut), wanted, total
+        rows = rows.where(part == F.lit(cut))
+        if shift == 0:  # several ids with the same draw
+            last = rows.orderBy(id_col).limit(need).agg(F.max(id_col)).first()[0]
+            return (drawn < F.lit(cut)) | ((drawn == F.lit(cut)) & (F.col(id_col) <= F.lit(last))), wanted, total
+
+
+def _share(ratio: float, rounding):
+    """Rows that ``ratio`` of n are, reading the ratio as the decimal number it is written as."""
+    return lambda n: int(rounding(n * Decimal(str(ratio))))
 
 
 def holdout(
     df: DataFrame, id_col: str, ratio: float, seed: int, held: str, kept: str,
-    rounding=math.floor, split_col: str = "split", buckets: int = DEFAULT_BUCKETS,
+    rounding=math.floor, split_col: str = "split",
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Label exactly ``rounding(n * ratio)`` rows ``held`` and the rest ``kept``.
-
-    One pass gathers the per-bucket counts; their sum is ``n``.  Returns the
-    labelled rows and the split sizes.
-    """
-    d = _with_draw(df, id_col, seed, buckets)
-    counts = sorted((r[0], r[1]) for r in d.groupBy("_bucket").count().collect())
-    n = sum(c for _, c in counts)
-    k = int(rounding(n * ratio))
-    flagged = _flag(d, id_col, counts, k, "_held")
-    out = flagged.withColumn(split_col, F.when(F.col("_held"), F.lit(held)).otherwise(F.lit(kept))).drop("_held")
-    return out, {held: k, kept: n - k}
+    """Label exactly ``rounding(n * ratio)`` rows ``held`` and the rest ``kept``; also returns both sizes."""
+    picked, k, n = smallest_draws(df, id_col, seed, _share(ratio, rounding))
+    return df.withColumn(split_col, F.when(picked, held).otherwise(kept)), {held: k, kept: n - k}
 
 
 def three_way(
@@ -84,12 +69,10 @@ def three_way(
     test_seed: int = 7, val_seed: int = 42, split_col: str = "split",
 ) -> tuple[DataFrame, dict[str, int]]:
     """Test holdout of floor(test_ratio n), then ceil(val_ratio * rest) validation."""
-    first, sizes = holdout(df, id_col, test_ratio, test_seed, "test", "rest", math.floor, split_col)
-    test = first.where(F.col(split_col) == "test")
-    rest = first.where(F.col(split_col) == "rest").drop(split_col)
-    second, sizes2 = holdout(rest, id_col, val_ratio, val_seed, "validation", "train", math.ceil, split_col)
-    sizes = {"train": sizes2["train"], "validation": sizes2["validation"], "test": sizes["test"]}
-    return test.unionByName(second), sizes
+    test, n_test, n = smallest_draws(df, id_col, test_seed, _share(test_ratio, math.floor))
+    validation, n_validation, rest = smallest_draws(df.where(~test), id_col, val_seed, _share(val_ratio, math.ceil))
+    out = df.withColumn(split_col, F.when(test, "test").when(validation, "validation").otherwise("train"))
+    return out, {"train": rest - n_validation, "validation": n_validation, "test": n_test}
 
 
 def dense_index(
@@ -116,7 +99,7 @@ def dense_index(
     off = df.sparkSession.createDataFrame(offsets, "_range long, _offset long")
     w = Window.partitionBy("_range").orderBy(order_col)
     return (
-        b.join(F.broadcast(off), "_range")
+        b.join(off, "_range")
         .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_range", "_offset")
     )

@@ -11,7 +11,7 @@ files.  A date left without rows is replaced by an empty partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,6 @@ from tripkit.operators.profiling import latest_delivery
 from tripkit.sources.layers import layer_path, read_layer, write_layer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Up to this many redelivered file names become a filter pushed into the scan.
-PUSHED_FILE_LIMIT = 10_000
 
 
 def dates_filter(column: str, dates: Sequence[date | None]):
@@ -60,41 +58,26 @@ def merge_by_key(
     key: Sequence[str] = ("file_name", "line_no"),
     order: str = "loaded_at",
     date_col: str = "DT_REFE",
-    seen_files: DataFrame | None = None,
+    remember: Callable[[list[date | None]], list[date | None]] = list,
 ) -> list[date | None]:
     """Upsert ``incoming`` into the layer by ``key``; the greatest ``order`` wins.
 
     Returns the dates whose partitions were rewritten.  An older row never
     replaces a newer one, so merging deliveries in any order or grouping
-    gives the same layer.  ``seen_files`` (file names already merged
-    before) narrows the search for older versions to redelivered files:
-    none skips it, a few become a filter pushed into the scan (silver is
-    written sorted by key, so row-group statistics prune), many fall back
-    to a semi-join on the key.
+    gives the same layer.  ``remember`` gets those dates before anything is
+    written, and returns them with any that an earlier, stopped attempt had.
     """
     key = list(key)
     incoming = incoming.select(*schema.fieldNames())
     try:
         current = read_layer(spark, root, layer, schema)
     except FileNotFoundError:
+        touched = remember(distinct_dates(incoming, date_col))
         merged = latest_delivery(incoming, key, order).select(*schema.fieldNames())
         write_layer(merged, root, layer, date_col, mode="static", sort_by=key)
-        return distinct_dates(incoming, date_col)
-    keys = incoming.select(*key).distinct()
-    candidates = current
-    if seen_files is not None:
-        redelivered = (
-            incoming.select("file_name").distinct()
-            .join(seen_files.select("file_name").distinct(), "file_name", "left_semi")
-        )
-        names = [r[0] for r in redelivered.limit(PUSHED_FILE_LIMIT + 1).collect()]
-        if len(names) <= PUSHED_FILE_LIMIT:
-            candidates = current.where(F.col("file_name").isin(names)) if names else None
-    if candidates is None:
-        touched = distinct_dates(incoming, date_col)
-    else:
-        older = candidates.join(keys, key, "left_semi")
-        touched = distinct_dates(older.select(date_col).unionByName(incoming.select(date_col)), date_col)
+        return touched
+    older = current.select(*key, date_col).join(incoming.select(*key).distinct(), key, "left_semi")
+    touched = remember(distinct_dates(older.select(date_col).unionByName(incoming.select(date_col)), date_col))
     affected = current.where(dates_filter(date_col, touched))
     merged = (
         latest_delivery(affected.unionByName(incoming), key, order)

@@ -15,6 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tripkit.operators import cleaning, summaries
 from tripkit.operators import trip_schema as ts
@@ -26,7 +27,8 @@ from tripkit.operators.upsert import (
     merge_by_key,
 )
 from tripkit.plans.trips import trips
-from tripkit.session import run_folder
+from tripkit.session import is_missing_path, run_folder
+from tripkit.sources import delivered_csv
 from tripkit.sources.layers import read_layer, write_layer
 
 
@@ -203,17 +205,25 @@ def gold_partition_refresh(
 DELIVERY_LOG = "_finished_deliveries"
 
 
-def _batch_key(days: int):
-    return F.floor(F.unix_timestamp("loaded_at") / F.lit(days * 86400)).cast("long")
+TOUCHED_DATES = "_touched_dates"
+GOLD_CHANGES = "_gold_changes"
+CHANGES = f"{ts.REF_DATE} date, previous_trips bigint, new_trips bigint"
 
 
-def _finished(spark: SparkSession, root: str) -> DataFrame | None:
+def _stored_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows stored at ``path``, or None if nothing was stored there yet."""
     try:
-        return spark.read.parquet(f"{root}/{DELIVERY_LOG}")
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
+def _finished(spark: SparkSession, root: str) -> DataFrame | None:
+    return _stored_or_none(spark, f"{root}/{DELIVERY_LOG}", "file_name string, loaded_at timestamp")
+
+
 def to_silver_rows(rows: DataFrame) -> DataFrame:
     """Latest row per file line (repeats collapse), with raw date and silver cleaning."""
     latest = latest_delivery(rows, ts.LINE_KEY)
@@ -230,70 +240,76 @@ def ingest_deliveries(
 ) -> int:
     """Merge pending deliveries into silver (and gold) in load order, batch by batch.
 
-    A delivery is one (file_name, loaded_at).  Finished deliveries are
-    appended to a log after their batch's layers are written, so a run
-    stopped at any point restarts with the first unfinished batch; redoing
-    a batch is harmless because the merge keeps the latest row per line and
-    gold dates are recomputed from silver.  Returns the batches processed.
+    A delivery is one (file_name, loaded_at); ``loaded_at`` must be set.  A
+    run stopped at any point restarts with the first unfinished batch and
+    ends with the layers of an uninterrupted run: the merge keeps the latest
+    row per line however often it is redone, and the dates that a batch
+    touches are stored before silver changes, so gold is refreshed for all
+    of them.  Deliveries are logged as finished last.  Returns the batches
+    processed.
     """
+    seconds = batch_days * 86400
+    number = F.floor(F.unix_timestamp("loaded_at") / F.lit(seconds)).cast("long")
     deliveries = records.select("file_name", "loaded_at").distinct()
     finished = _finished(spark, root)
     pending = deliveries if finished is None else deliveries.join(finished, ["file_name", "loaded_at"], "left_anti")
-    key = _batch_key(batch_days)
-    batches = sorted(r[0] for r in pending.select(key.alias("b")).distinct().collect())
-    if max_batches is not None:
-        batches = batches[:max_batches]
-    for b in batches:
-        rows = records.where(key == b)
+    batches = sorted(r[0] for r in pending.select(number.alias("b")).distinct().collect())
+    for b in batches[:max_batches]:
+        # A range of plain values, which reaches the scan.
+        rows = records.where(
+            (F.col("loaded_at") >= F.timestamp_seconds(F.lit(b * seconds)))
+            & (F.col("loaded_at") < F.timestamp_seconds(F.lit((b + 1) * seconds)))
+        )
+        finished = _finished(spark, root)
         if finished is not None:
             rows = rows.join(finished, ["file_name", "loaded_at"], "left_anti")
-        seen = _finished(spark, root)
-        touched = merge_by_key(
-            spark, root, "silver", to_silver_rows(rows), ts.SILVER_SCHEMA,
-            seen_files=seen if seen is not None else spark.createDataFrame([], "file_name string"),
-        )
+        # Stays the same until the batch is finished, so a repeated attempt finds what the first one stored.
+        attempt = f"batch={b}/after={0 if finished is None else finished.count()}"
+
+        def remember(dates, path=f"{root}/{TOUCHED_DATES}/{attempt}"):
+            spark.createDataFrame([(d,) for d in dates], "touched date").write.mode("append").parquet(path)
+            return distinct_dates(spark.read.parquet(path), "touched")
+
+        incoming = to_silver_rows(rows).checkpoint()
+        touched = merge_by_key(spark, root, "silver", incoming, ts.SILVER_SCHEMA, remember=remember)
         if maintain_gold and touched:
             silver = read_layer(spark, root, "silver", ts.SILVER_SCHEMA).where(dates_filter(ts.REF_DATE, touched))
             gold = summaries.daily_summary(silver).checkpoint()
-            record_gold_changes(spark, root, b, touched, gold)
+            record_gold_changes(spark, root, attempt, touched, gold)
             write_layer(gold, root, "gold", ts.REF_DATE, mode="dynamic")
             kept = set(distinct_dates(gold, ts.REF_DATE))
             gone = [d for d in touched if d not in kept]
             if gone:
                 clear_partitions(spark, root, "gold", ts.REF_DATE, gone, ts.GOLD_SCHEMA)
-        done = records.where(key == b).select("file_name", "loaded_at").distinct()
-        done.withColumn("finished_at", F.lit(datetime.now())).write.mode("append").parquet(
-            f"{root}/{DELIVERY_LOG}"
-        )
-    return len(batches)
-
-
-GOLD_CHANGES = "_gold_changes"
+        done = rows.select("file_name", "loaded_at").distinct()
+        done.withColumn("finished_at", F.lit(datetime.now())).write.mode("append").parquet(f"{root}/{DELIVERY_LOG}")
+    return len(batches[:max_batches])
 
 
-def record_gold_changes(spark: SparkSession, root: str, batch: int, touched, new_gold: DataFrame) -> None:
+def record_gold_changes(spark: SparkSession, root: str, attempt: str, touched, new_gold: DataFrame) -> None:
     """Store, per touched date, the gold trip count before and after this batch.
 
-    Written under the batch's own folder with overwrite, so a batch redone
-    after a restart replaces its record instead of adding a second one.
+    A batch redone after a stop keeps the counts from before its first
+    attempt, as gold may have changed since.  There is a row for each date.
     """
-    d = ts.REF_DATE
+    d, path = ts.REF_DATE, f"{root}/{GOLD_CHANGES}/{attempt}"
     try:
-        old = read_gold(spark, root).where(dates_filter(d, touched)).select(d, F.col("QT_CORR").alias("previous_trips"))
+        before = {r[0]: r[1] for r in read_gold(spark, root).where(dates_filter(d, touched)).select(d, "QT_CORR").collect()}
     except FileNotFoundError:
-        old = spark.createDataFrame([], f"{d} date, previous_trips bigint")
-    new = new_gold.select(F.col(d).alias("_d"), F.col("QT_CORR").alias("new_trips"))
-    changes = old.join(new, F.col(d).eqNullSafe(F.col("_d")), "full").select(
-        F.coalesce(F.col(d), F.col("_d")).alias(d), "previous_trips", "new_trips"
-    )
-    changes.write.mode("overwrite").parquet(f"{root}/{GOLD_CHANGES}/batch={batch}")
+        before = {}
+    first = _stored_or_none(spark, path, CHANGES)
+    if first is not None:
+        before |= {r[0]: r[1] for r in first.collect()}
+    after = {r[0]: r[1] for r in new_gold.select(d, "QT_CORR").collect()}
+    changes = [(day, before.get(day), after.get(day)) for day in touched if day in before or day in after]
+    spark.createDataFrame(changes, CHANGES).write.mode("overwrite").parquet(path)
 
 
 def gold_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every delivery incrementally and return, per batch and rewritten date, old and new trips."""
     root = run_folder(spark, "incremental")
     ingest_deliveries(spark, trips(spark, data_dir), root)
-    log = spark.read.parquet(f"{root}/{GOLD_CHANGES}")
+    log = spark.read.option("basePath", f"{root}/{GOLD_CHANGES}").parquet(f"{root}/{GOLD_CHANGES}")
     return log.select(F.col("batch").cast("long"), ts.REF_DATE, "previous_trips", "new_trips")
 
 
@@ -321,8 +337,12 @@ def run_from_csv(
     column_dat_ref: str = ts.START,
     partition_column: str = ts.REF_DATE,
 ) -> DataFrame:
-    """The layered job from delivered CSV files: every ``*.csv`` in ``source_folder``."""
-    from tripkit.sources.delivered_csv import read_delivered_csv
+    """The layered job from every ``*.csv`` in ``source_folder``; returns the stored gold layer.
 
-    source = read_delivered_csv(spark, source_folder, csv_sep)
-    return build_layers(spark, source, target_folder, column_dat_ref, partition_column)
+    Lines with too few or too many fields, or without a plain number as
+    distance, go to ``quarantine`` in the target folder with their reason.
+    """
+    classified = delivered_csv.classify_lines(delivered_csv.read_lines(spark, source_folder), csv_sep).checkpoint()
+    delivered_csv.check_headers(classified)
+    delivered_csv.write_quarantine(classified, target_folder)
+    return build_layers(spark, delivered_csv.map_fields(classified), target_folder, column_dat_ref, partition_column)

@@ -10,15 +10,17 @@ from __future__ import annotations
 import hashlib
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tripkit.functions.text import SENTENCE_PUNCTUATION, nfc, strip_ws, title_case, word_tokens
 from tripkit.operators import corpus, evaluation, tagging
 from tripkit.operators import messages as msg
 from tripkit.plans.corpus import sentences, split_three_ways
-from tripkit.session import run_folder, shared_root, spread, table, use_utc
+from tripkit.session import is_missing_path, run_folder, shared_root, spread, table, use_utc
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -70,7 +72,9 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = model_path(spark, data_dir)
     try:
         return PipelineModel.load(path)
-    except Exception:
+    except (AnalysisException, Py4JJavaError) as error:
+        if not is_missing_path(error):
+            raise
         tagger_training_job(spark, data_dir)
         return PipelineModel.load(path)
 
@@ -188,8 +192,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Mentions are those of ``text_mentions`` (saved model).  ``first_known``
     counts mentions whose first word is a normalized first name;
     ``last_known`` counts multi-word mentions whose last word is a
-    normalized surname.  Lexicon sets are joined by word (broadcast under a
-    checked row limit), so frequent names never skew a shuffle.
+    normalized surname.  Lexicon sets are joined by word.
     """
     texts = messages(spark, data_dir)
     m = text_mentions(spark, data_dir, texts).join(texts.select("text_id", "channel"), "text_id")
@@ -201,7 +204,6 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def known(df, col, names, flag):
         s = names.select(F.col("entry").alias(col)).withColumn(flag, F.lit(True))
-        s = F.broadcast(s) if s.count() <= corpus.BROADCAST_ROW_LIMIT else s
         return df.join(s, col, "left")
 
     m = known(known(m, "first", firsts, "fk"), "last", lasts, "lk")

@@ -71,15 +71,15 @@ def table(spark: SparkSession, data_dir: str, name: str):
     return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
 
 
-def spread(df, factor: int = 2):
-    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+def spread(df, partitions: int | None = None):
+    """Deal the rows of ``df`` evenly over ``partitions`` tasks, by default two for each core of the cluster.
 
     For CPU-heavy per-row work (feature extraction, model scoring, Python
-    helpers) on inputs stored in few files.  Inputs that already have
-    enough partitions are returned unchanged, so large tables pay no
-    extra shuffle.
+    helpers), whatever the number of files that the input is stored in.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor)
+    return df.repartition(partitions or 2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because nothing is stored there, and not for any other reason."""
+    return any(sign in str(error) for sign in ("PATH_NOT_FOUND", "Input path does not exist"))
