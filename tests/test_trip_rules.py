@@ -43,19 +43,14 @@ def test_fill_missing_matches_whole_values_ignoring_case_only(spark):
 
 
 def test_daily_summary_values(spark):
-    rows = [
-        ("2016-08-01", "Negocio", 10.5, "Reunião"),
-        ("2016-08-01", "Pessoal", 8.0, "Nao Reunião"),
-        ("2016-08-01", "Negocio", 12.3, "Reunião"),
-        ("2016-08-02", "Negocio", 5.7, "Reunião"),
-        ("2016-08-02", "Pessoal", 7.2, "Nao Reunião"),
-    ]
+    rows = [("2021-03-05", "Pessoal" if k % 4 else "NEGOCIO", 1.5 * k, "REUNIÃO" if k < 3 else "Visita") for k in range(1, 9)]
+    rows.append(("2021-03-06", "outra", 40.0, "reunião"))
     df = spark.createDataFrame(rows, "DT_REFE string, CATEGORIA string, DISTANCIA double, PROPOSITO string")
-    got = {r.DT_REFE: r for r in summaries.daily_summary(df).collect()}
-    d1, d2 = got[dt.date(2016, 8, 1)], got[dt.date(2016, 8, 2)]
-    assert (d1.QT_CORR, d1.QT_CORR_NEG, d1.QT_CORR_PESS, d1.QT_CORR_REUNI, d1.QT_CORR_NAO_REUNI) == (3, 2, 1, 2, 1)
-    assert (d1.VL_MAX_DIST, d1.VL_MIN_DIST, d1.VL_AVG_DIST) == (12.3, 8.0, 10.3)
-    assert (d2.QT_CORR, d2.VL_MAX_DIST, d2.VL_MIN_DIST, d2.VL_AVG_DIST) == (2, 7.2, 5.7, 6.5)
+    got = {r.DT_REFE.day: r for r in summaries.daily_summary(df).collect()}
+    counts = ("QT_CORR", "QT_CORR_NEG", "QT_CORR_PESS", "QT_CORR_REUNI", "QT_CORR_NAO_REUNI")
+    assert [got[5][c] for c in counts] == [8, 2, 6, 2, 6]
+    assert (got[5].VL_MAX_DIST, got[5].VL_MIN_DIST, got[5].VL_AVG_DIST) == (12.0, 1.5, 6.8)
+    assert [got[6][c] for c in counts] == [1, 0, 0, 1, 0]
 
 
 def test_accents_and_null_purpose_count_in_no_category(spark):
