@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripkit.llm.running import stored
 from tripkit.llm.token_ids import slices
 from tripkit.session import table
 
@@ -206,19 +205,23 @@ def judge(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",),
     """``row`` (the columns in ``keep``, doc_id among them) and counts of each of ``docs``, with ``base_failed``, ``rule`` (the learned rule that rejects it) and ``kept``.
 
     ``labels`` (doc_id, quality: 1 good, 0 bad) teaches the rules, from a
-    random sample of at most ``sample_rows`` labelled documents that pass the
-    base test; null labels are left out.
+    random sample of at most ``sample_rows`` labels, whose documents are
+    measured first; null labels and documents that fail the base test are
+    left out.
     """
-    counts = stored(text_counts(docs, keep), "text-counts").withColumn("base_failed", F.expr(BASE_FAILED))
-    labelled = counts.where("not base_failed").withColumn("doc_id", F.col("row.doc_id")).join(
-        labels.where("quality is not null").select("doc_id", "quality"), "doc_id"
-    )
     sample = (
-        labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        .select("quality", *[F.expr(e).alias(f) for f, e in FEATURES.items()]).toPandas()
+        labels.where("quality is not null").select("doc_id", "quality")
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    )
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_rows pairs of numbers
+    measured = (
+        text_counts(labelled, ["quality"]).where(f"not ({BASE_FAILED})")
+        .select("row.quality", *[F.expr(e).alias(f) for f, e in FEATURES.items()]).toPandas()
     )
-    rules = learn_rules(sample[list(FEATURES)], (sample["quality"] == 0).to_numpy())
-    return counts.withColumn("rule", rejecting_rule(rules)).withColumn("kept", F.expr("not base_failed and rule is null"))
+    measured = measured.sort_values(list(measured.columns), ignore_index=True).sample(frac=1, random_state=3, ignore_index=True)
+    rules = learn_rules(measured[list(FEATURES)], (measured["quality"] == 0).to_numpy())
+    judged = text_counts(docs, keep).withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("rule", rejecting_rule(rules))
+    return judged.withColumn("kept", F.expr("not base_failed and rule is null"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

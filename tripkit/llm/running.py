@@ -19,7 +19,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the owner of the checkpoint folder clears them.
     """
     path = f"{run_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
