@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.running import hash_block, running_total, stored
-from tripkit.llm.token_ids import read_spec, text_encoder, tokenizer_path
+from tripkit.llm.token_ids import read_spec, small_batches, text_encoder, tokenizer_path
 from tripkit.session import table
 
 SEQUENCE_TOKENS = 1024
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, siz
 
     def cut(batches):
         encoder = text_encoder(spec)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = encoder.encode(batch.column("text"))
             total = np.array([len(x) + 1 for x in ids], np.int64)
             count = (total + size - 1) // size

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.running import running_total
-from tripkit.llm.token_ids import read_spec, text_encoder, tokenizer_path
+from tripkit.llm.token_ids import read_spec, small_batches, text_encoder, tokenizer_path
 from tripkit.session import run_folder, table
 
 END_ID = 2
@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches):
         encoder = text_encoder(spec)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch.column("text"))]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)

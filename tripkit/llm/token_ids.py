@@ -12,7 +12,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,9 @@ PLAIN = re.compile("[\n -~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0139-\u0148]*")
 #: Between words while texts are cut; texts that hold it are cut by ``WORD``.
 CUT = "\x1f"
 #: Text encoded at once; bounds a worker's memory, whatever the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Bytes of words that a worker remembers before it starts afresh.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 16 << 20
 #: Ends a word while it is merged, for files that mark word ends; plain words don't hold it.
 END = "\0"
 
@@ -51,6 +51,15 @@ def slices(texts: pa.Array):
         at = to
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, so that results of long texts don't pile up."""
+    for batch in batches:
+        at = 0
+        for part in slices(pc.fill_null(batch.column("text"), "")):
+            yield batch.slice(at, len(part))
+            at += len(part)
+
+
 def words_of(texts: pa.Array, loose: str = LOOSE_SPACE, word: re.Pattern = WORD) -> tuple[pa.Array, np.ndarray]:
     """The words of all ``texts`` with the white space before them, and how many each text has."""
     odd = pc.match_substring_regex(texts, f"{loose}|{CUT}").to_numpy(zero_copy_only=False)
