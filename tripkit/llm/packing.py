@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm.running import hash_block, running_total, stored
+from tripkit.llm.running import running_total, stored
 from tripkit.llm.token_ids import read_spec, small_batches, text_encoder, tokenizer_path
 from tripkit.session import table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+#: Pieces that are ranked together; with their ids they take 16 MB at most.
+BLOCK_PIECES = 4_096
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -133,9 +135,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         run = runs[np.searchsorted(keys, length.to_numpy() << 44 | rank.to_numpy(), side="right") - 1]
         return pd.DataFrame({"sequence_id": run[:, 1] + rank.to_numpy() - run[:, 0], "offset": run[:, 2]})
 
-    rows = sum(histogram.values())
+    blocks = F.lit([histogram.get(length, 0) // BLOCK_PIECES + 1 for length in range(1, size + 1)])
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.element_at(blocks, F.col("length").cast("int")))
     ranked = running_total(
-        pieces.withColumn("_block", hash_block(rows, "doc_id", "start")),
+        pieces.withColumn("_block", block),
         F.lit(1), "_rank", "_block", ["doc_id", "start"], ["length"],
     )
     placed = ranked.withColumn("_place", place("length", "_rank"))
