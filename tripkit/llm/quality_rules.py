@@ -24,6 +24,8 @@ from tripkit.session import table
 
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
+#: Text measured at once; arrays over its bytes and words take some 20 times as much memory.
+MEASURED_BYTES = 2 << 20
 #: Labelled documents that a list is learned from, at most.
 SAMPLE_ROWS = 20_000
 #: A rule must be right for this share of the documents it rejects, on those that it wasn't grown on.
@@ -102,7 +104,7 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     def measure(batches):
         for batch in batches:
             texts, at = pc.fill_null(batch.column("text"), ""), 0
-            for part in slices(texts):
+            for part in slices(texts, MEASURED_BYTES):
                 row = batch.column("row").slice(at, len(part))
                 at += len(part)
                 yield pa.RecordBatch.from_arrays([row, *[pa.array(c, pa.int64()) for c in _measure(part)]], ["row", *names])

@@ -40,13 +40,13 @@ REMEMBERED_BYTES = 24 << 20
 END = "\0"
 
 
-def slices(texts: pa.Array):
-    """Consecutive parts of ``texts`` of about ``SLICE_BYTES``, at least one text each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES):
+    """Consecutive parts of ``texts`` of about ``size`` bytes, at least one text each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(at, to - at)
         at = to
 
