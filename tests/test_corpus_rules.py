@@ -93,3 +93,16 @@ def test_greedy_word_pieces_match_brute_force():
     cases = {"ana": [4], "anaa": [4, 6], "anna": [5, 7], "bç": [8, 9], "x": [1], "a": [1], "b" * 101: [1]}
     for word, expected in cases.items():
         assert encoding.split_word(word, vocab, 1) == expected
+
+
+def test_mentions_end_where_untagged_words_stand(spark):
+    tags = ["B-PER", "I-PER", "O", "I-PER", "B-PER", "O", "O"]
+    body, at, rows = "Ana Lia viu Rui Bo e eu", 0, []
+    for i, (word, tag) in enumerate(zip(body.split(), tags)):
+        rows.append((1, i, tag, 0.5, at, at + len(word)))
+        at += len(word) + 1
+    rows.append((2, 0, "O", 0.5, 0, 2))
+    words = spark.createDataFrame(rows, "text_id long, position int, tag string, score double, start int, end int")
+    texts = spark.createDataFrame([(1, body), (2, "oi")], "text_id long, body string")
+    got = sorted(tuple(r) for r in tagging.mentions_from_words(words, texts).collect())
+    assert got == [(1, 0, 0, 7, "Ana Lia", 0.5), (1, 1, 12, 15, "Rui", 0.5), (1, 2, 16, 18, "Bo", 0.5)]

@@ -9,7 +9,7 @@ hash of the example id, so a corpus is reproducible on any cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions import tags as T
@@ -48,24 +48,28 @@ def tagged_valid(df: DataFrame) -> DataFrame:
 
 def tag_distribution(df: DataFrame, group: str = "origin") -> DataFrame:
     """Per (group, tag): token positions and sentences holding the tag."""
-    per_sentence = tagged_valid(df).select(
-        group, "sentence_id", F.explode("tags").alias("tag")
-    ).groupBy(group, "sentence_id", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return per_sentence.groupBy(group, "tag").agg(
-        F.sum("n").alias("positions"), F.count(F.lit(1)).alias("sentences")
-    )
+    return _occurrences(tagged_valid(df), group, F.col("tags"), "tag", "positions")
 
 
 def entity_span_stats(df: DataFrame, group: str = "origin") -> DataFrame:
     """Per (group, entity length in tokens): mentions and sentences holding one."""
-    spans = tagged_valid(df).select(
-        group, "sentence_id", F.explode(T.entity_spans("tags")).alias("sp")
+    lengths = F.transform(T.entity_spans("tags"), lambda s: (s["end"] - s["start"]).cast("int"))
+    return _occurrences(tagged_valid(df), group, lengths, "length", "mentions")
+
+
+def _occurrences(df: DataFrame, group: str, values: Column, value: str, total: str) -> DataFrame:
+    """Per (group, value): how often it occurs in the arrays ``values``, and in how many sentences.
+
+    Repeats are counted inside each array, so sentences needn't be grouped first.
+    """
+    listed = df.select(group, values.alias("_values"))
+    counted = F.transform(
+        F.array_distinct("_values"),
+        lambda v: F.struct(v.alias("value"), F.size(F.filter("_values", lambda x: x == v)).alias("n")),
     )
-    per_sentence = spans.select(
-        group, "sentence_id", (F.col("sp.end") - F.col("sp.start")).cast("int").alias("length")
-    ).groupBy(group, "sentence_id", "length").agg(F.count(F.lit(1)).alias("n"))
-    return per_sentence.groupBy(group, "length").agg(
-        F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("sentences")
+    each = listed.select(group, F.explode(counted).alias("v"))
+    return each.groupBy(group, F.col("v.value").alias(value)).agg(
+        F.sum("v.n").alias(total), F.count(F.lit(1)).alias("sentences")
     )
 
 

@@ -57,7 +57,7 @@ def build_layers(
     write_layer(silver, target_root, "silver", partition_column)
     silver_back = read_layer(spark, target_root, "silver", _schema(ts.SILVER_SCHEMA, partition_column))
     gold = summaries.daily_summary(silver_back, date_col=partition_column)
-    write_layer(gold, target_root, "gold", partition_column)
+    write_layer(gold, target_root, "gold", partition_column, tasks=spark.sparkContext.defaultParallelism)
     return read_layer(spark, target_root, "gold", _schema(ts.GOLD_SCHEMA, partition_column)).select(
         partition_column, *ts.GOLD_COLUMNS[1:]
     )
@@ -66,7 +66,7 @@ def build_layers(
 def build_gold(spark: SparkSession, source: DataFrame, target_root: str) -> DataFrame:
     """Store only the gold layer computed from source rows; return it read back."""
     gold = source.transform(cleaning.to_raw).transform(cleaning.to_silver).transform(summaries.daily_summary)
-    write_layer(gold, target_root, "gold", ts.REF_DATE)
+    write_layer(gold, target_root, "gold", ts.REF_DATE, tasks=spark.sparkContext.defaultParallelism)
     return read_gold(spark, target_root)
 
 
