@@ -8,14 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tripkit.plans import corpus, corpus_sql, layered, message_sql, scoring, scoring_sql, tagging, trip_sql, trips
+from tripkit.plans import corpus, corpus_sql, layered, message_sql, registers, scoring, scoring_sql, tagging, trip_sql, trips
 
 TRIP_QUERIES = [
     "daily_summary", "reference_date", "cast_columns", "fill_missing", "null_rows", "invalid_measure_rows",
     "table_profile", "value_counts", "top_values", "source_profile_report", "duplicate_row_report",
     "latest_delivery_dedup", "late_row_report", "unparsable_time_report", "trip_duration",
     "hour_weekday_counts", "route_counts", "place_daily_counts", "month_key", "monthly_trips",
-    "monthly_purpose", "monthly_category", "monthly_distance",
+    "monthly_purpose", "monthly_category", "monthly_distance", "mileage_report",
 ]
 
 
@@ -72,6 +72,16 @@ def test_layered_job_matches_sql(spark, data_root, name, sql):
     assert rows(got) == rows(exp)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["trip_history_job", "place_dimension_job"])
+def test_register_matches_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    got = getattr(registers, name)(spark, path).toPandas()
+    exp = duck(path).execute(getattr(trip_sql, name.upper() + "_SQL")).df()
+    assert list(got.columns) == list(exp.columns)
+    assert rows(got) == rows(exp)
+
+
 @pytest.mark.parametrize("name", ["message_profile", "duplicate_message_report"])
 def test_message_report_matches_sql(spark, data_root, name):
     path = f"{data_root}/odd"

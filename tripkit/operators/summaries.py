@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.decimals import as_decimal, exact_mean
-from tripkit.functions.times import month_start
+from tripkit.functions.text import fill_missing_value
+from tripkit.functions.times import month_start, reference_date
 from tripkit.operators import trip_schema as ts
 
 
@@ -105,3 +106,29 @@ def monthly_distance(gold: DataFrame) -> DataFrame:
     """Monthly mean of daily means, largest maximum, smallest minimum."""
     return monthly_rollup(gold).select("mes", "VL_AVG_DIST", "VL_MAX_DIST", "VL_MIN_DIST")
 
+
+def mileage_statement(lines: DataFrame) -> DataFrame:
+    """Trips and kilometres by month, category and purpose (level 3), with subtotals (2, 1) and a grand total (0).
+
+    Columns that are summed over are null.  Distances that are null, zero,
+    negative or not a number are counted as invalid and add no kilometres;
+    trips without a readable start time are left out.  Subtotals are made
+    from the level below, not from the trips.
+    """
+    category, distance = F.lower(ts.CATEGORY), F.col(ts.DISTANCE)
+    valid = F.coalesce((distance > 0) & ~F.isnan(distance), F.lit(False))
+    finest = (
+        lines.select(
+            month_start(reference_date(ts.START)).alias("month"),
+            F.when(category.isin(ts.BUSINESS, ts.PERSONAL), category).otherwise("outra").alias("category"),
+            F.lower(fill_missing_value(ts.PURPOSE)).alias("purpose"),
+            F.when(valid, as_decimal(distance)).alias("km"), (~valid).cast("long").alias("invalid"),
+        )
+        .where("month is not null").groupBy("month", "category", "purpose")
+        .agg(F.count("*").alias("trips"), F.sum("invalid").alias("invalid"), F.coalesce(F.sum("km"), F.lit(0)).alias("km"))
+    )
+    totals = finest.rollup("month", "category", "purpose").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.sum("trips").alias("trips"),
+        F.sum("invalid").alias("invalid_trips"), F.sum("km").cast("double").alias("total_km"),
+    )
+    return totals.select("level", "month", "category", "purpose", "trips", "invalid_trips", "total_km")

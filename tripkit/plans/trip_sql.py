@@ -269,3 +269,44 @@ SELECT file_name, line_no, loaded_at, ts_start AS DATA_INICIO, ts_end AS DATA_FI
   DISTANCIA, DT_REFE
 FROM r
 """
+
+MILEAGE_REPORT_SQL = _LATEST_BASE + r"""
+, d AS (
+  SELECT CAST(date_trunc('month', DT_REFE) AS DATE) AS month,
+    CASE WHEN lower(CATEGORIA) IN ('negocio', 'pessoal') THEN lower(CATEGORIA) ELSE 'outra' END AS category,
+    lower(purpose_filled) AS purpose, CASE WHEN dist > 0 THEN dist END AS km
+  FROM r WHERE DT_REFE IS NOT NULL
+)
+SELECT CAST(3 - bit_count(grouping_id(month, category, purpose)) AS INTEGER) AS level, month, category, purpose,
+  CAST(count(*) AS BIGINT) AS trips, CAST(count(*) - count(km) AS BIGINT) AS invalid_trips,
+  CAST(coalesce(sum(km), 0) AS DOUBLE) AS total_km
+FROM d GROUP BY ROLLUP (month, category, purpose)
+"""
+
+TRIP_HISTORY_JOB_SQL = r"""
+WITH seen AS (SELECT DISTINCT * FROM trip_records), marked AS (
+  SELECT *, row_number() OVER line = 1 OR
+    (DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA) IS DISTINCT FROM
+    (lag(DATA_INICIO) OVER line, lag(DATA_FIM) OVER line, lag(CATEGORIA) OVER line, lag(LOCAL_INICIO) OVER line,
+     lag(LOCAL_FIM) OVER line, lag(PROPOSITO) OVER line, lag(DISTANCIA) OVER line) AS changed
+  FROM seen WINDOW line AS (PARTITION BY file_name, line_no ORDER BY loaded_at)
+)
+SELECT file_name, line_no, CAST(row_number() OVER line AS INTEGER) AS version, loaded_at AS valid_from,
+  lead(loaded_at) OVER line AS valid_to,
+  DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA
+FROM marked WHERE changed WINDOW line AS (PARTITION BY file_name, line_no ORDER BY loaded_at)
+"""
+
+PLACE_DIMENSION_JOB_SQL = TRIP_BASE + r"""
+, ends AS (
+  SELECT LOCAL_INICIO AS spelling, 1 AS pickup, DT_REFE FROM r UNION ALL SELECT LOCAL_FIM, 0, DT_REFE FROM r
+), named AS (
+  SELECT trim(regexp_replace(lower(nfc_normalize(spelling)), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS place, spelling,
+    count(*) AS n, sum(pickup) AS pickups, min(DT_REFE) AS first_date, max(DT_REFE) AS last_date
+  FROM ends WHERE spelling IS NOT NULL GROUP BY ALL
+)
+SELECT place, first(spelling ORDER BY n DESC, spelling) AS name, CAST(count(*) AS BIGINT) AS spellings,
+  CAST(sum(pickups) AS BIGINT) AS pickups, CAST(sum(n) - sum(pickups) AS BIGINT) AS dropoffs,
+  min(first_date) AS first_date, max(last_date) AS last_date
+FROM named WHERE place NOT IN ('', 'unknown location', 'unk', 'n/a') GROUP BY place
+"""

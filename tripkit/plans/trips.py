@@ -160,3 +160,9 @@ def monthly_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean of daily mean distances, largest maximum and smallest minimum."""
     return summaries.monthly_distance(daily_summary(spark, data_dir))
+
+
+def mileage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance statement for expense claims over each line's latest delivery, with subtotals and a grand total."""
+    columns = [*ts.LINE_KEY, "loaded_at", ts.START, ts.CATEGORY, ts.PURPOSE, ts.DISTANCE]
+    return summaries.mileage_statement(profiling.latest_delivery(trips(spark, data_dir).select(*columns)))
