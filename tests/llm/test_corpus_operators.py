@@ -74,6 +74,26 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (count[i], root[i]) for i in root}
 
 
+def test_embedding_links_of_a_large_label_take_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "MEMBERS", 30)
+    monkeypatch.setattr(embedding_links, "VISITORS", 60, raising=False)
+    whole = embedding_links.local_components
+
+    def bounded(n, a, b):
+        assert n <= 180, f"{n} vectors in one task"
+        return whole(n, a, b)
+
+    monkeypatch.setattr(embedding_links, "local_components", bounded)
+    draw = np.random.default_rng(3)
+    units = draw.normal(size=(600, 16)) + np.repeat(draw.normal(size=(60, 16)) * 3, 10, axis=0)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.93).tolist() if a < b]
+    count, root = Counter(x for link in links for x in link), groups(range(600), links)
+    rows = [(i, unit.tolist(), 1) for i, unit in enumerate(units)]
+    found = embedding_links.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert links and {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (count[i], root[i]) for i in root}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw = random.Random(2)
     base = "".join(draw.choice("ab ") for _ in range(3000))

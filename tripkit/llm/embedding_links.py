@@ -3,7 +3,8 @@
 Vectors of a label are dealt to cells around pivots, each to its nearest.
 The triangle inequality then says which other cells can hold a neighbour of
 a vector, and the vector visits those.  Every member of a cell thus meets
-all its neighbours there, and cells are joined independently.
+all its neighbours there, and cells are joined independently.  Members and
+visitors of a large cell are dealt to blocks, and a task compares two of them.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tripkit.llm.running import stored
 from tripkit.session import table
 
 LEAST_COSINE = 0.93
-#: Members of a cell that one task compares with all visitors.
-MEMBERS = 2_000
+#: Members of a cell that one task compares with a block of its visitors, and the size of such a block.
+MEMBERS, VISITORS = 2_000, 8_000
 #: Pivots of a label, at most; larger cells are dealt to more tasks instead.
 PIVOTS = 256
 #: Distances are compared with this much to spare, so rounding never hides a pair.
@@ -89,38 +90,47 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         groups.mapInPandas(visits, "label int, vec_id long, copies long, unit binary, size int, cell int, far double, member boolean"),
         "cells",
     )
-    cells = placed.where("member").groupBy("label", "size", "cell").agg(
-        F.max("far").alias("radius"), F.ceil(F.count("*") / MEMBERS).alias("parts")
-    )
-    # A visitor must lie within reach of some member; members are dealt to parts, and visitors see every part.
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    cells = placed.groupBy("label", "size", "cell").agg(
+        F.max(F.when(F.col("member"), F.col("far"))).alias("radius"),
+        F.ceil(F.count_if("member") / MEMBERS).alias("parts"), F.ceil(F.count("*") / VISITORS).alias("blocks"),
+    ).where("parts > 0")
+    # A visitor must lie within reach of some member.  Every part of the members meets every block of the visitors,
+    # and a member is a visitor of its own cell too.
+    part, block = (F.pmod(F.xxhash64("vec_id"), F.col(n)) for n in ("parts", "blocks"))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    as_visitor = F.transform(F.sequence(zero, F.col("parts") - 1, one), lambda p: p * F.col("blocks") + block)
+    as_member = F.transform(F.sequence(zero, F.col("blocks") - 1, one), lambda b: part * F.col("blocks") + b)
     met = (
         placed.join(cells, ["label", "size", "cell"]).where(F.col("far") <= F.col("radius") + reach)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("member", F.col("member") & (F.col("part") == part))
+        .withColumn("pair", F.explode(F.when(F.col("member"), F.array_union(as_visitor, as_member)).otherwise(as_visitor)))
+        .withColumn("member", F.col("member") & (F.floor(F.col("pair") / F.col("blocks")) == part))
+        .withColumn("visitor", F.col("pair") % F.col("blocks") == block)
     )
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id", ignore_index=True)
         units = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-        member, copies = np.flatnonzero(rows["member"]), rows["copies"].to_numpy()
-        links, pairs = np.zeros(len(rows), np.int64), []
+        member, visitor = np.flatnonzero(rows["member"]), np.flatnonzero(rows["visitor"])
+        visiting, copies = units[visitor], rows["copies"].to_numpy()
+        links, every = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        root = every
         for some in np.array_split(member, len(member) // 256 + 1):
-            a, b = np.nonzero(units[some] @ units.T >= least_cosine)
+            a, b = np.nonzero(units[some] @ visiting.T >= least_cosine)
+            b = visitor[b]
             links[some] = np.bincount(a, copies[b], len(some)).astype(np.int64)
-            pairs.append(np.stack([some[a], b]))
-        root = local_components(len(rows), *np.concatenate(pairs, axis=1))
+            # Groups are merged at once, as a dense block has too many pairs to keep.
+            root = local_components(len(rows), np.concatenate([every, some[a]]), np.concatenate([root, b]))
         ids = rows["vec_id"].to_numpy()
         out = pd.DataFrame({"vec_id": ids, "root": ids[root], "links": links, "member": rows["member"]})
         return out[out["member"] | (out["vec_id"] != out["root"])]
 
     found = stored(
-        met.groupBy("label", "size", "cell", "part").applyInPandas(join, "vec_id long, root long, links long, member boolean"),
+        met.groupBy("label", "size", "cell", "pair").applyInPandas(join, "vec_id long, root long, links long, member boolean"),
         "links",
     )
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     classes = (
-        found.where("member").join(joined, F.col("vec_id") == F.col("node"), "left")
+        found.where("member").groupBy("vec_id").agg(F.sum("links").alias("links")).join(joined, F.col("vec_id") == F.col("node"), "left")
         .select(F.col("vec_id").alias("first"), (F.col("links") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )
     members = valid.join(groups.select("label", "embedding", F.col("vec_id").alias("first")), ["label", "embedding"]).join(classes, "first")
