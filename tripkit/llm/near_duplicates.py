@@ -1,10 +1,10 @@
 """Near-duplicate documents: a join on the Jaccard similarity of their word shingles.
 
-Every distinct text gets a MinHash signature for each tree of a forest.  A
-tree is a trie of signatures; two texts are candidates if they share a prefix
-in some tree, and the prefix is shortened until similar texts are found with
-the target recall.  Texts connected by candidates form a cluster, in which
-all similarities are computed exactly, block by block.
+Every distinct text gets several MinHash signatures, and two texts are
+candidates if one of these is equal.  Signatures are as long as the target
+recall allows for texts that are just similar enough.  Texts connected by
+candidates form a cluster, in which all similarities are computed exactly,
+block by block.
 """
 
 from __future__ import annotations
