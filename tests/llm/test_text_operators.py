@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripkit.llm import packing, personal_data, quality_rules, token_counts, token_files
@@ -156,3 +157,17 @@ def test_personal_data_equals_plain_patterns_and_finds_secrets(spark):
     assert [rows[i].base for i in range(len(texts))] == [plain_spans(t) for t in texts]
     assert rows[len(texts) - 2]["all"] == "secret:9:29"
     assert rows[len(texts) - 1]["all"] == ""
+
+
+def test_assigned_secrets_of_any_length_are_found(spark):
+    # All passwords and keys here are made up for the test.
+    secrets = {
+        "password=hunter2 is set": "hunter2", "pwd: abc.": "abc", '{"passwd": "x9!k,q"}': "x9!k,q", "API_KEY = 'k-17'": "k-17",
+        "spring_datasource_password=tiger": "tiger", "Password:  p@ss/w0rd&more, then": "p@ss/w0rd&more",
+    }
+    plain = ["the password is long", "monkey: banana", "turkey = bird", "a: b", "password:", "no password == none"]
+    for more in ([], ["an ordinary text with averylongwordwithoutanymeaninginit"] * 500, ['token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'] * 300):
+        found = personal_data.find_personal_data(documents(spark, [*secrets, *plain, *more]))
+        rows = {r.doc_id: r.text for r in found.select("row.doc_id", personal_data.mask(F.col("row.text"), F.col("spans")).alias("text")).collect()}
+        assert [rows[i] for i in range(len(secrets))] == [t.replace(s, "<secret>") for t, s in secrets.items()]
+        assert [rows[len(secrets) + i] for i in range(len(plain))] == plain

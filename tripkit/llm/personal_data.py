@@ -1,11 +1,12 @@
 """Personal data and secrets in texts, with Spark functions only.
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers.  Secrets
-have no fixed form, so several weak labelers vote on every long word: one
-knows key formats, one looks for telling words before it, others look at what
+have no fixed form, so several weak labelers vote on every long word, and on
+words of any length that are assigned to a telling word: one knows key formats, one looks for telling words before it, others look at what
 stands next to it and at its mix of characters.  Expectation-maximisation
 estimates how far each labeler can be trusted from how often they agree, and
-a logistic classifier trained on its verdicts decides on each span.
+a logistic classifier trained on its verdicts decides on each span.  What is
+assigned to a password's name is a secret without a vote, however short.
 """
 
 from __future__ import annotations
@@ -29,6 +30,15 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 LONG_WORD = r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]{24,}+)"
 SECRET_WORDS = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "credential", "bearer")
 KEY_FORMAT = r"^(?:[0-9a-f]{16,}|[0-9A-F]{16,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z_-]{20,})$"
+PASSWORD_NAMES = "password|passwd|pwd|passphrase"
+#: Telling words that may be assigned a short secret.  The "key" of "monkey" tells nothing.
+NAMES = rf"{PASSWORD_NAMES}|secret|token|credential|bearer|(?:(?<![a-z])|api|access|auth|private|secret)key"
+#: What stands between a name and its value, as in password=, "token": " and pwd := '.
+SIGN = r"[\"']?[\x20\t]{0,3}:?[=:][\x20\t]{0,3}[\"']?"
+#: A word of any length up to white space, a quote or the end of a sentence, where a telling word assigns it.
+ASSIGNED_WORD = rf"(?<=[=:\x20\t\"'])(?<=(?i:{NAMES}){SIGN})(?![=:])[^\s\"']*[^\s\"'.,;]"
+#: Finds texts with assigned words faster than the words themselves.
+HAS_ASSIGNED = rf"[=:](?<=(?i:{NAMES}){SIGN})"
 BEFORE = 24
 #: Spans that the estimate starts from, on either side: no labeler votes, or all do.
 PRIOR = 10.0
@@ -48,7 +58,7 @@ def matches(text: Column, pattern: str) -> Column:
         match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("found"), state["before"].alias("before"))
         return F.struct(
             end.alias("at"), (~state["between"]).alias("between"),
-            F.when(state["between"], F.right(part, F.lit(BEFORE))).otherwise("").alias("before"),
+            F.right(F.concat(state["before"], part), F.lit(BEFORE)).alias("before"),
             F.when(state["between"], state["out"]).otherwise(F.array_append(state["out"], match)).alias("out"),
         )
 
@@ -80,7 +90,7 @@ def _found(text: Column, likely: Column, pattern: str, holds=None) -> Column:
 
 
 def _votes(word: Column) -> dict[str, Column]:
-    """What each labeler says of a long word and what stands before it."""
+    """What each labeler says of a word and what stands before it."""
     found, before = word["found"], F.lower(word["before"])
     digits = F.length(_digits(found))
     return {
@@ -100,6 +110,13 @@ def _traits(word: Column) -> dict[str, Column]:
     return {"long": F.length(word["found"]) >= 32, "capitals": word["found"].rlike("^[A-Z0-9]+$")}
 
 
+def _is_named(word: Column) -> Column:
+    """True for what is assigned to a password's name, and for mixes of letters and digits assigned to another telling word."""
+    found, before = word["found"], word["before"]
+    mix = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
+    return before.rlike(f"(?i:{PASSWORD_NAMES}){SIGN}$") | (mix & before.rlike(f"(?i:{NAMES}){SIGN}$"))
+
+
 def trust_labelers(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The chance that each row of ``votes`` (0 or 1 for each labeler) is real, by expectation-maximisation.
 
@@ -159,9 +176,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "phone": _found(text, text.contains("+"), PHONE, _is_phone),
     }
     base = [_as_spans(spans, kind) for kind, spans in found.items()]
+    long_words = _found(text, has("[A-Za-z0-9+/_-]{16}"), LONG_WORD)
     words = F.transform(
-        _found(text, has("[A-Za-z0-9+/_-]{16}"), LONG_WORD),
-        lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), *[v.cast("int").alias(n) for n, v in (_votes(w) | _traits(w)).items()]),
+        F.when(has(HAS_ASSIGNED), matches(text, f"{ASSIGNED_WORD}|{LONG_WORD}")).otherwise(long_words),
+        lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), _is_named(w).alias("named"), *[v.cast("int").alias(n) for n, v in (_votes(w) | _traits(w)).items()]),
     )
     rows = stored(
         docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.array_sort(F.concat(*base)).alias("base"), words.alias("words")),
@@ -177,7 +195,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         score = F.lit(float(weights[-1]))
         for name, weight in zip(names, weights):
             score = score + word[name] * F.lit(float(weight))
-        return score > 0
+        return word["named"] | (score > 0)
 
     def apart(word: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < word["end"]) & (word["start"] < b["end"]))
