@@ -113,6 +113,16 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_rows_that_repeat_a_document_give_one_result_each(spark):
+    first, other = "".join(map(str, range(60))), "".join(map(str, range(200, 260)))
+    rows = [(1, first), (2, first), (2, first), (3, other), (3, other), (4, first + other), (4, first + other)]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {1: first, 2: "", 3: other, 4: ""}
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found if r.doc_id < 4) == [(i, kept[i]) for i, _ in rows if i < 4]
+    joint = [bytes(r.kept).decode() for r in found if r.doc_id == 4]
+    assert len(joint) == 2 and joint[0] == joint[1] and len(joint[0]) < 50
+
+
 def test_resharding_moves_the_surplus_only(spark, tmp_path):
     flow = resharding.cheapest_flow([30, 50], [20, 20, 40], [[0, 1, 1], [1, 0, 1]])
     assert (flow[0][0], flow[1][1]) == (20, 20)

@@ -226,13 +226,14 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     Ranges may overlap and are in no order.  ``copy`` marks documents whose
     whole text occurs before; these have no ranges.  Others without repeated
-    bytes are absent.  Rows must not repeat a doc_id.
+    bytes are absent.  Each doc_id comes once at most, even if rows of ``texts``
+repeat it; such rows must have the same text.
     """
     keyed = texts.select("doc_id", text_key().alias("key"), F.octet_length("text").alias("size"))
     keyed = stored(keyed.where(F.col("size") >= LENGTH), "keys")
     shards = (keyed.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
-    copies = keyed.join(firsts, "key").where("doc_id > first").select("doc_id")
+    copies = keyed.join(firsts, "key").where("doc_id > first").select("doc_id").distinct()
 
     marks = shared_anchors(texts, shards).join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     found = _slices(texts.join(marks, "doc_id", "left"), shards).groupBy("shard").applyInPandas(
@@ -249,7 +250,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     A byte goes if it lies in a stretch of 50 bytes that also starts in a
     document with a smaller doc_id.  A null text counts as empty, texts under
-    50 bytes stay as they are, and other columns are ignored.
+    50 bytes stay as they are, and other columns are ignored.  A doc_id stands
+for one text: rows that repeat it give one row each, all with the same result,
+as none of them is earlier than the others.
     """
 
     def strip(batches):
