@@ -21,7 +21,7 @@ from tripkit.llm.token_ids import slices
 from tripkit.session import table
 
 #: Labelled texts that the network is trained on, at most, and the bytes of the longest of them.
-SAMPLE_ROWS, SAMPLE_BYTES = 12_000, 16_384
+SAMPLE_ROWS, SAMPLE_BYTES = 8_000, 16_384
 #: Of these folds of labelled documents, the first is held out from training.
 FOLDS = 5
 #: Bytes of the beginnings of words that are looked up.
@@ -96,7 +96,7 @@ def _features(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def learn(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, window_network.Weights]:
     """The evidence of words, from two of three texts, and a network trained on that of the third, which it never counted."""
-    counts, slots = word_slots(texts)
+    counts, slots = map(np.concatenate, zip(*[word_slots(part) for part in slices(texts, SCORED_BYTES)]))
     trains = np.arange(len(texts)) % 3 == 0
     word_trains = np.repeat(trains, counts)
     odds = evidence(counts[~trains], slots[~word_trains], toxic[~trains])

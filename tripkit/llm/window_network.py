@@ -71,9 +71,8 @@ def _attend(w: Weights, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 def window_logits(w: Weights, features: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The logit of each window, a row of ``words``, over ``features`` of all words and a last row of zeros."""
-    entered = features @ w["enter"] + w["start"]
-    logits = [_attend(w, _read(w, entered[:, part.T]))[2] for part in np.split(words, range(BLOCK, len(words), BLOCK))]
-    return np.concatenate(logits)
+    enter = lambda part: features[part.T] @ w["enter"][:, None] + w["start"][:, None]
+    return np.concatenate([_attend(w, _read(w, enter(part)))[2] for part in np.split(words, range(BLOCK, len(words), BLOCK))])
 
 
 def text_logits(w: Weights, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
