@@ -140,6 +140,21 @@ def test_resharding_moves_the_surplus_only(spark, tmp_path):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_only_a_text_that_overfills_a_shard_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(resharding, "BLOCKS", 40)  # so that others share the hot text's block
+    texts = ["hot text"] * 4000 + [f"copy {i % 500}" for i in range(2000)] + [None, "", "", None]
+    rows = [(i, t, "x", 1, 2) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block string, part int, shard int")
+    placed = resharding.reshard(docs, resharding.F.col("block") % 6, 8, str(tmp_path / "moved")).collect()
+    size, homes = Counter(), defaultdict(set)
+    for r in placed:
+        size[r.shard] += len((r.text or "").encode()) + 1
+        homes[r.text].add(r.shard)
+    assert sorted(r.doc_id for r in placed) == list(range(len(texts)))
+    assert len(homes.pop("hot text")) > 1 and all(len(h) == 1 for h in homes.values())
+    assert max(size.values()) - min(size.values()) < 0.2 * sum(size.values()) / 8
+
+
 def test_mixture_meets_its_weights_and_keeps_all(spark):
     rows = [(i, "w " * (1 + i % 5), ("big", "small", None)[0 if i % 20 else 1 + i % 3 % 2], 1) for i in range(6000)]
     mixed = mixing.mix(spark.createDataFrame(rows, TEXTS), entropy=0.95, max_repeats=3.0).collect()

@@ -88,16 +88,20 @@ def text_bytes() -> Column:
 def with_blocks(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with ``block`` and ``part``; equal texts get the same, unless they alone overfill a shard.
 
-    A block that is larger than a shard is dealt out over parts by doc_id.
+    The rows of a text whose copies are larger than a shard together are dealt
+    out over parts from 1 on, by doc_id; all other texts have part 0.
     """
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(BLOCKS)).cast("int"))
-    sizes = {r.block: r.size for r in blocked.groupBy("block").agg(F.sum(text_bytes()).alias("size")).collect()}
+    hashed = docs.withColumn("_text", F.xxhash64("text")).withColumn("block", F.pmod("_text", F.lit(BLOCKS)).cast("int"))
+    size = F.sum(text_bytes()).alias("size")
+    sizes = {r.block: r.size for r in hashed.groupBy("block").agg(size).collect()}
     limit = max(1, sum(sizes.values()) // shards)
-    large = {b: 8 * (n // limit + 1) for b, n in sizes.items() if n > limit}
-    parts = F.lit(1)
-    for block, n in large.items():  # fewer than there are shards
-        parts = F.when(F.col("block") == block, n).otherwise(parts)
-    return blocked.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    full = [block for block, n in sizes.items() if n > limit]  # fewer than there are shards, as are the texts below
+    large = hashed.where(F.col("block").isin(full)).groupBy("_text").agg(size).where(F.col("size") > limit).collect() if full else []
+    part = F.lit(0)
+    for r in large:
+        parts = 8 * (r.size // limit + 1)
+        part = F.when(F.col("_text") == r._text, 1 + F.pmod(F.xxhash64("doc_id"), F.lit(parts))).otherwise(part)
+    return hashed.withColumn("part", part.cast("int")).drop("_text")
 
 
 def reshard(docs: DataFrame, old_shard: Column, shards: int, path: str) -> DataFrame:
