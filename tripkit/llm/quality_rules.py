@@ -100,16 +100,18 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     Repeated rows are measured each.
     """
     names = [c.split()[0] for c in COUNTS.split(", ")]
+    kept = "text" in keep  # then it is sent to Python once, inside the row
 
     def measure(batches):
         for batch in batches:
-            texts, at = pc.fill_null(batch.column("text"), ""), 0
+            texts = pc.struct_field(batch.column("row"), "text") if kept else batch.column("text")
+            texts, at = pc.fill_null(texts, ""), 0
             for part in slices(texts, MEASURED_BYTES):
                 row = batch.column("row").slice(at, len(part))
                 at += len(part)
                 yield pa.RecordBatch.from_arrays([row, *[pa.array(c, pa.int64()) for c in _measure(part)]], ["row", *names])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), *[] if kept else ["text"])
     schema = StructType([rows.schema["row"], *StructType.fromDDL(COUNTS)])
     return rows.mapInArrow(measure, schema)
 
