@@ -91,7 +91,7 @@ def mix(
         return F.pmod(F.xxhash64(block, turn, F.lit(seed)), F.lit(1 << 40))
 
     # Where the last pass of each source ends: first the block, then the document in it.
-    partial = counted.join(plan.where("_budget > 0"), "_source").withColumns({"_key": key, "_order": order(F.col("_whole"))})
+    partial = counted.join(F.broadcast(plan.where("_budget > 0")), "_source").withColumns({"_key": key, "_order": order(F.col("_whole"))})
     earlier = Window.partitionBy("_source").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         partial.groupBy("_source", "_order", "_budget").agg(F.sum("_tokens").alias("_size"))
@@ -100,7 +100,7 @@ def mix(
     )
     within = Window.partitionBy("_source", "_order").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
-        partial.join(blocks, ["_source", "_order"])
+        partial.join(F.broadcast(blocks), ["_source", "_order"])  # the one block of each source in which its budget ends
         .withColumn("_before", F.coalesce(F.sum("_tokens").over(within), F.lit(0)))
         .where("_before < _left").groupBy("_source").agg(F.max(F.struct("_order", "_key")).alias("_end"))
     )
