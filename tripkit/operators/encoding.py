@@ -42,9 +42,9 @@ class Vocabulary:
         return _word_pieces_udf(self.broadcast, self.ids["[UNK]"])(tokens)
 
 
-def split_word(word: str, vocab: dict, unk: int, max_chars: int = MAX_WORD_CHARS) -> list[int]:
-    """Greedy longest-match split of one word into piece ids."""
-    if len(word) > max_chars:
+def split_word(word: str | None, vocab: dict, unk: int, max_chars: int = MAX_WORD_CHARS) -> list[int]:
+    """Greedy longest-match split of one word into piece ids; a null word is unknown."""
+    if word is None or len(word) > max_chars:
         return [unk]
     out, start, n = [], 0, len(word)
     while start < n:

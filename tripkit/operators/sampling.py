@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.draws import draw
+from tripkit.session import shared_root
 
 #: Bits of the draw that one round of counting tells apart; at most 4,096 counts are gathered.
 ROUND_BITS = 12
@@ -75,31 +77,24 @@ def three_way(
     return out, {"train": rest - n_validation, "validation": n_validation, "test": n_test}
 
 
-def dense_index(
-    df: DataFrame, order_col: str, out: str = "idx", rows_per_range: int = 1_000_000
-) -> DataFrame:
-    """0-based position of each row in ``order_col`` order (values distinct).
+def dense_index(df: DataFrame, *order: str, out: str = "idx") -> DataFrame:
+    """``df`` with ``out``: each row's position from 0 in the order of the columns ``order``.
 
-    Rows are cut into equal-width ranges of the order key, about
-    ``rows_per_range`` rows each; range counts are gathered (one small row
-    per range), turned into offsets, and each range is numbered on its own.
-    No single task sees all rows.
+    Values of ``order`` must be distinct for the same rows to get the same
+    positions each time.  Spark sorts rows into ranges of about equal size,
+    whatever the values; positions are counted within a range and moved by the
+    sizes of those before, one number for each range.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if lo is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    buckets = max(256, -(-n // rows_per_range))
-    width = max(1, (hi - lo + buckets) // buckets)
-    b = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    counts = sorted((r[0], r[1]) for r in b.groupBy("_range").count().collect())
-    offsets, run = [], 0
-    for rng, n in counts:
-        offsets.append((rng, run))
-        run += n
-    off = df.sparkSession.createDataFrame(offsets, "_range long, _offset long")
-    w = Window.partitionBy("_range").orderBy(order_col)
+    shared_root(df.sparkSession)
+    placed = (
+        df.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id()).checkpoint()  # ranges are drawn anew each time
+    )
+    part, within = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    sizes = sorted((r[0], r[1]) for r in placed.groupBy(part.alias("_part")).count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(p, n) for (p, _), n in zip(sizes, before)], "_part long, _before long")
     return (
-        b.join(off, "_range")
-        .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
-        .drop("_range", "_offset")
+        placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+        .withColumn(out, F.col("_before") + within).drop("_part", "_before", "_place")
     )

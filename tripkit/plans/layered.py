@@ -78,11 +78,19 @@ def read_gold(spark: SparkSession, root: str) -> DataFrame:
 def trip_layers_job(
     spark: SparkSession,
     data_dir: str,
+    csv_sep: str = ";",
     column_dat_ref: str = ts.START,
     partition_column: str = ts.REF_DATE,
+    csv_folder: str | None = None,
 ) -> DataFrame:
-    """The whole layered job over ``trip_records``; returns gold."""
+    """The whole layered job over ``trip_records``; returns gold.
+
+    With ``csv_folder``, the rows come from the CSV files delivered there
+    instead, whose fields ``csv_sep`` separates.
+    """
     root = run_folder(spark, "trip-layers")
+    if csv_folder:
+        return run_from_csv(spark, csv_folder, root, csv_sep, column_dat_ref, partition_column)
     return build_layers(spark, trips(spark, data_dir), root, column_dat_ref, partition_column)
 
 
@@ -342,7 +350,7 @@ def run_from_csv(
     Lines with too few or too many fields, or without a plain number as
     distance, go to ``quarantine`` in the target folder with their reason.
     """
-    classified = delivered_csv.classify_lines(delivered_csv.read_lines(spark, source_folder), csv_sep).checkpoint()
-    delivered_csv.check_headers(classified)
+    lines = delivered_csv.read_lines(spark, source_folder, sep=csv_sep, required=ts.SOURCE_COLUMNS)
+    classified = delivered_csv.classify_lines(lines, csv_sep).checkpoint()
     delivered_csv.write_quarantine(classified, target_folder)
     return build_layers(spark, delivered_csv.map_fields(classified), target_folder, column_dat_ref, partition_column)

@@ -1,14 +1,13 @@
 """Training the person tagger and applying it to message texts.
 
-The model is saved under the shared work root, in a folder named after
-the training data location, so scoring jobs load it from storage instead
-of refitting.
+The model is saved under the shared work root, in a folder named after its
+training data and features, so scoring jobs load it from storage instead of
+refitting, and changed data or features get a new model.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
@@ -22,10 +21,23 @@ from tripkit.operators import messages as msg
 from tripkit.plans.corpus import sentences, split_three_ways
 from tripkit.session import is_missing_path, run_folder, shared_root, spread, table, use_utc
 
+#: Words of several shapes, whose features tell versions of the tagger apart.
+PROBE = ("Ana", "de", "Sá-Lima", "ligou", "às", "18", ",", "OK")
+
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the tagger trained on this data folder is stored."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """Where the tagger trained on this folder's sentences, as they are now, is stored.
+
+    The name is made from each file's path, size and time of change, and from
+    the features that a probe sentence gets.
+    """
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/tagged_sentences.parquet").select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    ).distinct()
+    seen = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    probe = spark.range(1).select(F.array(*map(F.lit, PROBE)).alias("tokens"))
+    features = tagging.add_word_features(probe).first()["feats"]
+    digest = hashlib.sha1(repr((*seen, tagging.NUM_FEATURES, features)).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/tagger-model-{digest}"
 
 
@@ -134,15 +146,16 @@ def group_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.sentence_mentions(corpus.tagged_valid(sentences(spark, data_dir)))
 
 
-def _normalized_names(df: DataFrame, col: str) -> DataFrame:
+def cleaned_names(df: DataFrame, col: str) -> DataFrame:
+    """(entry) of a name column: composed, stripped, in title case, without nulls and blanks."""
     composed = df.where(F.col(col).isNotNull()).select(strip_ws(nfc(col)).alias("c")).where(F.length("c") > 0)
     return composed.select(title_case("c").alias("entry"))
 
 
 def lexicon_tag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary baseline: a known first name followed by known surnames."""
-    firsts = _normalized_names(table(spark, data_dir, "given_names"), "nome")
-    lasts = _normalized_names(table(spark, data_dir, "surnames"), "line")
+    firsts = cleaned_names(table(spark, data_dir, "given_names"), "nome")
+    lasts = cleaned_names(table(spark, data_dir, "surnames"), "line")
     texts = messages(spark, data_dir).where(F.col("body").isNotNull())
     composed = texts.select("text_id", nfc("body").alias("b"))
     toks = composed.select("text_id", F.posexplode(word_tokens("b", SENTENCE_PUNCTUATION)).alias("position", "token"))
@@ -199,8 +212,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.split(nfc("mention"), " ")
     m = m.select("channel", F.get(words, 0).alias("first"),
                  F.when(F.size(words) > 1, F.element_at(words, -1)).alias("last"))
-    firsts = _normalized_names(table(spark, data_dir, "given_names"), "nome").distinct()
-    lasts = _normalized_names(table(spark, data_dir, "surnames"), "line").distinct()
+    firsts = cleaned_names(table(spark, data_dir, "given_names"), "nome").distinct()
+    lasts = cleaned_names(table(spark, data_dir, "surnames"), "line").distinct()
 
     def known(df, col, names, flag):
         s = names.select(F.col("entry").alias(col)).withColumn(flag, F.lit(True))

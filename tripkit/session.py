@@ -72,12 +72,17 @@ def table(spark: SparkSession, data_dir: str, name: str):
 
 
 def spread(df, partitions: int | None = None):
-    """Deal the rows of ``df`` evenly over ``partitions`` tasks, by default two for each core of the cluster.
+    """``df`` in enough partitions for CPU-heavy work on each row (features, scoring, Python helpers).
 
-    For CPU-heavy per-row work (feature extraction, model scoring, Python
-    helpers), whatever the number of files that the input is stored in.
+    A table that gives each core of the cluster two full read splits stays as
+    it is read.  The rows of a smaller one, which may lie in a single file,
+    are dealt evenly over ``partitions`` tasks, by default two for each core.
     """
-    return df.repartition(partitions or 2 * df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    tasks = partitions or 2 * spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df if size >= tasks * split else df.repartition(tasks)
 
 
 def is_missing_path(error: Exception) -> bool:
