@@ -2,10 +2,12 @@
 
 import math
 
+from pyspark.sql import functions as F
 
 from tripkit.functions import tags as T
 from tripkit.functions.text import SENTENCE_PUNCTUATION, title_case, word_tokens
 from tripkit.operators import corpus, encoding, evaluation, sampling, tagging
+from tripkit.sources import corpus_files
 
 
 def test_title_case_restarts_after_hyphen_and_apostrophe(spark):
@@ -99,10 +101,61 @@ def test_mentions_end_where_untagged_words_stand(spark):
     tags = ["B-PER", "I-PER", "O", "I-PER", "B-PER", "O", "O"]
     body, at, rows = "Ana Lia viu Rui Bo e eu", 0, []
     for i, (word, tag) in enumerate(zip(body.split(), tags)):
-        rows.append((1, i, tag, 0.5, at, at + len(word)))
+        rows.append((1, i, tag, 0.5, at, at + len(word), word, " " * (i > 0)))
         at += len(word) + 1
-    rows.append((2, 0, "O", 0.5, 0, 2))
-    words = spark.createDataFrame(rows, "text_id long, position int, tag string, score double, start int, end int")
-    texts = spark.createDataFrame([(1, body), (2, "oi")], "text_id long, body string")
-    got = sorted(tuple(r) for r in tagging.mentions_from_words(words, texts).collect())
+    rows.append((2, 0, "O", 0.5, 0, 2, "oi", ""))
+    columns = "text_id long, position int, tag string, score double, start int, end int, token string, gap string"
+    got = sorted(tuple(r) for r in tagging.mentions_from_words(spark.createDataFrame(rows, columns)).collect())
     assert got == [(1, 0, 0, 7, "Ana Lia", 0.5), (1, 1, 12, 15, "Rui", 0.5), (1, 2, 16, 18, "Bo", 0.5)]
+
+
+def test_words_and_the_space_before_them_make_up_the_text(spark):
+    texts = [" Ana\u00a0 Lia,viu. 🙂 é", "", "  ", None, "..?"]
+    rows = spark.createDataFrame([(t,) for t in texts], "body string").select("body", tagging.word_spans("body").alias("w")).collect()
+    for r in rows:
+        assert (r.w is None) == (r.body is None)
+        assert all(r.body[w.start : w.end] == w.token for w in r.w or [])
+        assert (r.body or "").rstrip() == "".join(w.gap + w.token for w in r.w or [])
+
+
+def test_one_far_out_id_leaves_indexes_spread(spark):
+    ids = spark.range(20_000).select((F.col("id") * 3).alias("seq")).union(spark.sql("select 9000000000000000000L")).repartition(5)
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would merge ranges this small
+    try:
+        placed = sampling.dense_index(ids, "seq")
+        sizes = [r[0] for r in placed.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        found = sorted(map(tuple, placed.collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert [i for _, i in found] == list(range(20_001)) and found[-1][0] == 9 * 10**18
+    assert len(sizes) > 4 and max(sizes) < 8_000
+
+
+def test_large_tables_are_not_moved_before_per_word_work(spark, tmp_path):
+    rows = spark.range(2000).select("id", F.array(F.lit("ana"), F.lit(None).cast("string")).alias("tokens"), F.array(F.lit("B-PER"), F.lit("O")).alias("tags"))
+    rows.repartition(12).write.parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    pieces = {"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "[SEP]": 3, "ana": 4}
+    vocab = encoding.Vocabulary(spark, spark.createDataFrame(list(pieces.items()), "piece string, piece_id int"))
+    moved = lambda: "Exchange" in encoding.encode(stored, vocab)._jdf.queryExecution().executedPlan().toString()
+    assert moved()  # a small table is dealt out
+    assert encoding.encode(stored, vocab).first().input_ids[:5] == [2, 4, 1, 3, 0]  # a null word is unknown
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        assert not moved()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\n".join(f"line {i}" for i in range(2000)) + "\n")
+    (tmp_path / "b.txt").write_text("\nlast\r")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = sorted(map(tuple, corpus_files.read_text_lines(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert found == list(enumerate([*[f"line {i}" for i in range(2000)], "", "last\r"], 1))

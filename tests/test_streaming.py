@@ -53,6 +53,6 @@ def test_streaming_mentions_are_written_once(spark, data_root, tmp_path):
     mentions.run_text_tagging(spark, model, landing, out, ckpt)
     streamed = sorted(map(tuple, mentions.read_mentions(spark, out).collect()), key=repr)
     words = tagging.predict_words(model, tagging.text_word_rows(texts))
-    batch = sorted(map(tuple, tagging.mentions_from_words(words, texts).collect()), key=repr)
+    batch = sorted(map(tuple, tagging.mentions_from_words(words).collect()), key=repr)
     assert [r[:5] for r in streamed] == [r[:5] for r in batch]
     assert len({r[:2] for r in streamed}) == len(streamed)

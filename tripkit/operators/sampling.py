@@ -59,10 +59,13 @@ def _share(ratio: float, rounding):
 
 def holdout(
     df: DataFrame, id_col: str, ratio: float, seed: int, held: str, kept: str,
-    rounding=math.floor, split_col: str = "split",
+    rounding=math.floor, split_col: str = "split", ids: DataFrame | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Label exactly ``rounding(n * ratio)`` rows ``held`` and the rest ``kept``; also returns both sizes."""
-    picked, k, n = smallest_draws(df, id_col, seed, _share(ratio, rounding))
+    """Label exactly ``rounding(n * ratio)`` rows ``held`` and the rest ``kept``; also returns both sizes.
+
+    ``ids`` may give the ids of ``df`` in a form that is cheaper to compute, for counting them.
+    """
+    picked, k, n = smallest_draws(df if ids is None else ids, id_col, seed, _share(ratio, rounding))
     return df.withColumn(split_col, F.when(picked, held).otherwise(kept)), {held: k, kept: n - k}
 
 

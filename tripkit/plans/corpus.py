@@ -173,7 +173,8 @@ def labelled_corpus_job(
     """Lexicons -> sampled people and cities -> sentences -> tokens and tags -> test holdout -> JSON Lines."""
     rendered = render_templates(spark, data_dir, n, seed)
     labelled = corpus.label_sentences(rendered)
-    split, sizes = sampling.holdout(labelled, "example_id", ratio, seed, "test", "train")
+    ids = spark.range(n).withColumnRenamed("id", "example_id")
+    split, sizes = sampling.holdout(labelled, "example_id", ratio, seed, "test", "train", ids=ids)
     report_sizes("labelled corpus", sizes)
     path = f"{run_folder(spark, 'labelled-corpus')}/corpus"
     out = split.select("example_id", "split", "sentence", "tokens", "tags")

@@ -111,7 +111,7 @@ def text_mentions(spark: SparkSession, data_dir: str, texts: DataFrame | None =
     model = saved_model(spark, data_dir)
     texts = messages(spark, data_dir) if texts is None else texts
     words = tagging.predict_words(model, tagging.text_word_rows(texts))
-    return tagging.mentions_from_words(words, texts)
+    return tagging.mentions_from_words(words)
 
 
 def text_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,29 +53,16 @@ def write_text_lines(df: DataFrame, column: str, order: str, path: str) -> str:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files back as (line_no, value): 1-based over the files in name order.
 
-    Each file is read whole, split on newline and numbered; file offsets
-    come from per-file line counts (one small row per file).  Text is kept
-    byte-for-byte apart from the newline ending each line.
+    Lines are numbered where they are read, from the counts of lines in each
+    read split (one small row for each).  Text is kept byte-for-byte apart
+    from the newline ending each line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value").alias("body")
-    )
-    lines = files.select(
-        "file",
-        F.posexplode(
-            F.when(F.col("body") == "", F.array().cast("array<string>"))
-            .when(
-                F.col("body").endswith("\n"),
-                F.slice(F.split("body", "\n"), 1, F.size(F.split("body", "\n")) - 1),
-            ).otherwise(F.split("body", "\n"))
-        ).alias("pos", "value"),
-    )
-    counts = sorted((r[0], r[1]) for r in lines.groupBy("file").count().collect())
-    offsets, run = [], 0
-    for f, n in counts:
-        offsets.append((f, run))
-        run += n
-    off = spark.createDataFrame(offsets, "file string, offset long")
-    return lines.join(F.broadcast(off), "file").select(
-        (F.col("offset") + F.col("pos") + 1).alias("line_no"), "value"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"), "value",
     )
+    splits = sorted(lines.groupBy("file", "block").agg(F.min("rid"), F.count(F.lit(1))).collect())
+    before = accumulate((n for *_, n in splits), initial=1)
+    starts = [(file, block, start - first) for (file, block, first, _), start in zip(splits, before)]
+    moved = spark.createDataFrame(starts, "file string, block long, shift long")
+    return lines.join(F.broadcast(moved), ["file", "block"]).select((F.col("rid") + F.col("shift")).alias("line_no"), "value")

@@ -33,7 +33,7 @@ def run_text_tagging(
 
     def tag_batch(batch: DataFrame, epoch: int) -> None:
         words = tagging.predict_words(model, tagging.text_word_rows(batch))
-        mentions = tagging.mentions_from_words(words, batch)
+        mentions = tagging.mentions_from_words(words)
         mentions.write.mode("overwrite").parquet(f"{output}/batch={epoch}")
 
     query = (
