@@ -100,3 +100,41 @@ def test_changed_sentences_get_a_new_model(spark, tmp_path):
     assert tagging.model_path(spark, str(tmp_path)) == first
     rows.limit(1).write.mode("append").parquet(f"{tmp_path}/tagged_sentences.parquet")
     assert tagging.model_path(spark, str(tmp_path)) != first
+
+
+def plain_sentences(body, marks):
+    words = [(m.group(), *m.span()) for m in re.finditer(r"[.,?!]|[^\s.,?!]+", body)]
+    tags = ["O"] * len(words)
+    for start, end in marks:
+        hit = [i for i, (_, a, b) in enumerate(words) if a < end and b > start]
+        for i in hit:
+            tags[i] = "B-PER" if i == hit[0] or tags[i] == "B-PER" else "I-PER"
+    sentences, first = [], 0
+    for i, (word, _, end) in enumerate(words):
+        ends = word in (".", "?", "!") and tags[i] == "O" and body[end : end + 1] not in (".", "?", "!")
+        if ends or i == len(words) - 1:
+            sentences.append(([w for w, *_ in words[first : i + 1]], tags[first : i + 1]))
+            first = i + 1
+    return sentences
+
+
+def test_marked_texts_become_labelled_sentences(spark, data_root):
+    expected, faulty = {}, 0
+    for r in spark.read.parquet(f"{data_root}/odd/marked_texts.parquet").collect():
+        if r.body is None or r.marks is None:
+            continue
+        if any(m is None or None in tuple(m) or not 0 <= m.start < m.end <= len(r.body) for m in r.marks):
+            faulty += 1
+            continue
+        for i, sentence in enumerate(plain_sentences(r.body, [tuple(m) for m in r.marks])):
+            expected[r.marked_id, i] = sentence
+    found = persons.marked_corpus_job(spark, f"{data_root}/odd")
+    assert faulty and {(r.marked_id, r.sentence_no): (r.tokens, r.tags) for r in found.collect()} == expected
+    assert labelled.invalid_sentences(found.withColumnRenamed("marked_id", "sentence_id")).count() == 0
+
+
+def test_retrained_tagger_is_compared_on_the_same_sentences(spark, data_root):
+    rows = {r.model: r for r in persons.tagger_retraining_job(spark, f"{data_root}/sf0.001").collect()}
+    saved, new = rows["saved"], rows["retrained"]
+    assert saved.sentences == new.sentences > 0 and saved.true_entities == new.true_entities
+    assert (saved.chosen, new.chosen) == (saved.f1 >= new.f1, new.f1 > saved.f1)

@@ -26,6 +26,15 @@ def test_history_is_the_same_whatever_the_batches(spark, tmp_path):
     assert sorted(stepwise.collect()) == sorted(whole)
 
 
+def test_a_late_delivery_is_refused(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    stored = add_to_history(deliveries(spark, [(1, "A"), (3, "A")]), path)
+    with pytest.raises(ValueError, match="older"):
+        add_to_history(deliveries(spark, [(2, "B")]), path)
+    assert [r.CATEGORIA for r in stored.collect()] == ["A"]
+    assert add_to_history(deliveries(spark, [(1, "A"), (4, "B")]), path).count() == 2
+
+
 def test_headed_csv_takes_columns_from_each_file(spark, tmp_path):
     long = "x;" * 50_000
     (tmp_path / "a.csv").write_bytes(f'﻿id|note\r\n1| "a|""b" \r\n\r\n2|"{long}"\r\nid|note\r\n'.encode())
