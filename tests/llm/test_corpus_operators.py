@@ -48,6 +48,7 @@ def made_up_corpus():
 
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", 3)
     texts = dict(enumerate(made_up_corpus()))
     sets = {}
     for i, text in texts.items():
@@ -60,6 +61,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: (r.n_links, r.class_id, r.kept) for r in found} == {i: (count[i], root[i], root[i] == i) for i in sets}
 
 
+def test_chance_meetings_connect_nothing():
+    draw = np.random.default_rng(4)
+    centres = draw.integers(0, 256, (5, 144), dtype=np.uint8)
+    rows = centres[np.arange(60) % 5]
+    changed = draw.random(rows.shape) < 0.1
+    rows = np.where(changed, draw.integers(0, 256, rows.shape, dtype=np.uint8), rows)
+    assert near_duplicates.chained(rows).tolist() == (np.arange(60) % 5).tolist()
+    path = np.repeat(centres[:1], 4, axis=0)  # each row resembles the next one only
+    for k in range(1, 4):
+        path[k:, 40 * (k - 1) : 40 * k] += 1
+    assert near_duplicates.chained(path[[2, 0, 3, 1]]).tolist() == [0, 0, 0, 0]
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "MEMBERS", 15)
     draw = np.random.default_rng(2)

@@ -1,10 +1,11 @@
 """Near-duplicate documents: a join on the Jaccard similarity of their word shingles.
 
-Every distinct text gets several MinHash signatures, and two texts are
-candidates if one of these is equal.  Signatures are as long as the target
-recall allows for texts that are just similar enough.  Texts connected by
-candidates form a cluster, in which all similarities are computed exactly,
-block by block.
+Every distinct text gets several MinHash signatures, and texts with an equal
+one share a bucket.  Signatures are as long as the target recall allows for
+texts that are just similar enough.  Texts of a bucket are compared by
+sketches of all their minima, so that chance meetings connect nothing.  What
+stays connected forms a cluster, in which all similarities are computed
+exactly, block by block.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = (4, 5)
 TREES, DEPTH = 24, 10
 RECALL = 0.999
+#: Share of equal minima from which texts of a bucket are connected.  It lies so far below the similarity
+#: of links that, with 144 minima, one link in some ten million is judged to be less.
+SKETCH_SIMILARITY = 0.62
+#: Texts of a bucket whose sketches are compared with as many others at a time.
+BLOCK_SKETCHES = 4096
 #: Texts of a cluster that are compared with as many others in one task.
 BLOCK_TEXTS = 512
 
@@ -68,25 +74,28 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[starts], np.where(n, np.maximum(n - SHINGLE_WORDS, 0) + 1, 0)
 
 
-def _prefixes(texts: pa.Array, depth: int) -> list[np.ndarray | None]:
-    """For each text the hashed prefix of its signature in every tree; none without words."""
+def _prefixes(texts: pa.Array, depth: int) -> list[tuple[np.ndarray | None, bytes | None]]:
+    """For each text the hashed prefix of its signature in every tree, and a byte of each minimum; none without words."""
     found, count = shingles(texts)
     if not len(found):
-        return [None] * len(texts)
+        return [(None, None)] * len(texts)
     low = (found >> np.uint64(32)).astype(np.uint32)
     starts = (np.cumsum(count) - count)[count > 0]
     numbers = np.random.default_rng(5).integers(0, 1 << 32, (TREES, depth, 2), dtype=np.uint32)
     keys = np.zeros((len(starts), TREES), np.uint64)
+    sketches = np.zeros((len(starts), TREES, depth), np.uint8)
     for tree in range(TREES):
         key = np.full(len(starts), tree + 1, np.uint64)
-        for factor, flip in numbers[tree]:
+        for level, (factor, flip) in enumerate(numbers[tree]):
             hashed = (low ^ flip) * (factor | np.uint32(1))
             hashed ^= hashed >> np.uint32(15)
             hashed *= np.uint32(0x2C1B3C6D)
-            key = _mix(key * np.uint64(3) + np.minimum.reduceat(hashed, starts))
+            least = np.minimum.reduceat(hashed, starts)
+            key = _mix(key * np.uint64(3) + least)
+            sketches[:, tree, level] = least & np.uint32(255)
         keys[:, tree] = key
-    rows = iter(keys.view(np.int64))
-    return [next(rows) if n else None for n in count]
+    rows = zip(keys.view(np.int64), map(np.ndarray.tobytes, sketches))
+    return [next(rows) if n else (None, None) for n in count]
 
 
 def text_key() -> Column:
@@ -95,19 +104,82 @@ def text_key() -> Column:
 
 
 def forest_keys(docs: DataFrame, depth: int) -> DataFrame:
-    """(doc_id, text_key, prefixes) of each row of ``docs``; prefixes are null for texts without words."""
+    """(doc_id, text_key, prefixes, sketch) of each row of ``docs``; the last two are null for texts without words."""
 
     def sign(batches):
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
-            keys = [k for part in slices(texts) for k in _prefixes(part, depth)]
+            signed = [k for part in slices(texts) for k in _prefixes(part, depth)]
+            prefixes, sketches = pa.array([k for k, _ in signed], pa.list_(pa.int64())), pa.array([k for _, k in signed], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "prefixes"],
+                [batch.column("doc_id"), batch.column("text_key"), prefixes, sketches], ["doc_id", "text_key", "prefixes", "sketch"]
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    return rows.mapInArrow(sign, "doc_id long, text_key binary, prefixes array<long>")
+    return rows.mapInArrow(sign, "doc_id long, text_key binary, prefixes array<long>, sketch binary")
+
+
+def chained(sketches: np.ndarray) -> np.ndarray:
+    """For each row the first one that a chain of similar rows leads to; rows known to be connected aren't compared."""
+    root = np.arange(len(sketches))
+    least = SKETCH_SIMILARITY * sketches.shape[1]
+    for i in range(len(sketches) - 1):
+        others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        near = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
+        if len(near):
+            joined = np.append(root[near], root[i])
+            root[np.isin(root, joined)] = joined.min()
+    return root
+
+
+def _connected(texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all texts (doc_id, prefixes, sketch) that share a bucket and have similar sketches.
+
+    Buckets with the same texts count once.  A large one is dealt into
+    blocks, every two of which meet, so no task holds it whole.
+    """
+    entries = texts.select(F.explode("prefixes").alias("prefix"), "doc_id")
+    shared = entries.groupBy("prefix").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    )
+    buckets = shared.where("n > 1").groupBy("n", "first", "members").agg(F.min("prefix").alias("prefix"))
+    blocks = F.ceil(F.col("n") / BLOCK_SKETCHES)
+    group = F.explode(F.transform(_meetings(blocks), lambda pair: F.xxhash64("prefix", pair["i"], pair["j"])))
+    met = entries.join(buckets, "prefix").select(group.alias("group"), "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
+
+    def connect(batches):
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            if not len(rows):
+                continue
+            group = rows.column("group").to_numpy()
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            rest = rows.slice(starts[-1])  # its other texts may come with the next batch
+            yield from links(rows.slice(0, starts[-1]), starts)
+        if rest:
+            yield from links(rest, np.array([0, len(rest)]))
+
+    def links(rows, starts):
+        if not len(rows):
+            return
+        ids = rows.column("doc_id").to_numpy()
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(rows), -1)
+        root = np.concatenate([a + chained(sketches[a:b]) for a, b in zip(starts, starts[1:])])
+        linked = root != np.arange(len(rows))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+
+    dealt = met.select("group", "doc_id", "sketch").repartition("group").sortWithinPartitions("group")
+    return dealt.mapInArrow(connect, "a long, b long").distinct()
+
+
+def _meetings(blocks: Column) -> Column:
+    """The pairs (i <= j) of blocks in which a text of a group of so many blocks meets all others."""
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.transform(
+        F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+    )
 
 
 def _shingle_sets(rows: DataFrame) -> DataFrame:
@@ -173,13 +245,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(forest_keys(docs, prefix_length(SIMILARITY[0] / SIMILARITY[1])), "signatures")
     texts = stored(
         signed.where("prefixes is not null").groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")),
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch")),
         "texts",
     )
-    entries = texts.select(F.explode("prefixes").alias("prefix"), "doc_id")
-    shared = entries.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = entries.join(shared, "prefix").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    clusters = stored(components(near.distinct()), "clusters")
+    clusters = stored(components(stored(_connected(texts), "connected")), "clusters")
 
     sized = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("texts")), "component")
     members = sized.select(F.col("component").alias("cluster"), F.col("node").alias("doc_id"), "texts").join(
@@ -188,10 +257,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     sets = _shingle_sets(worded.join(members.drop("text_key"), "doc_id"))
     blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
-    block = F.pmod(F.xxhash64("doc_id"), blocks)
-    meets = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
     compared = stored(
-        sets.dropDuplicates(["doc_id"]).withColumn("block", block).withColumn("pair", F.explode(meets))
+        sets.dropDuplicates(["doc_id"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("pair", F.explode(_meetings(blocks)))
         .select("cluster", "pair.i", "pair.j", "block", "doc_id", "copies", "shingles")
         .groupBy("cluster", "i", "j").applyInPandas(_compare, "doc_id long, root long, links long"),
         "compared",
