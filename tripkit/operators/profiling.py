@@ -145,22 +145,23 @@ def duplicate_row_report(
 ) -> DataFrame:
     """Per file: deliveries, rows, distinct rows, repeats and lines whose content changed.
 
-    Two aggregation levels, both keyed by file: rows are first grouped by
-    their full content (so repeats collapse map-side), then by line and by
-    file.  ``changed_lines`` counts lines seen with more than one content,
-    ignoring ``loaded_at``; nulls compare equal to nulls.
+    Rows are first grouped by their full content (so repeats collapse before
+    the shuffle); deliveries and lines are both counted from these groups, and
+    the source is read once.  ``changed_lines`` counts lines seen with more
+    than one content, ignoring ``loaded_at``; nulls compare equal to nulls.
     """
     per_row = df.groupBy("file_name", "line_no", "loaded_at", *content).agg(
         F.count(F.lit(1)).alias("n")
     )
     per_line = per_row.groupBy("file_name", "line_no").agg(
-        F.sum("n").alias("rows"),
+        F.sum(F.col("n") - 1).alias("repeat_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.struct(*[F.col(c) for c in content])).alias("contents"),
     )
-    deliveries = df.groupBy("file_name").agg(F.count_distinct("loaded_at").alias("deliveries"))
+    # Both branches use n, so that they need the same columns and share one shuffle.
+    deliveries = per_row.groupBy("file_name").agg(F.count_distinct("loaded_at").alias("deliveries"), F.sum("n").alias("rows"))
     per_file = per_line.groupBy("file_name").agg(
-        F.sum("rows").alias("rows"),
+        F.sum("repeat_rows").alias("repeat_rows"),
         F.sum("distinct_rows").alias("distinct_rows"),
         F.count_if(F.col("contents") > 1).alias("changed_lines"),
     )
@@ -169,7 +170,7 @@ def duplicate_row_report(
         "deliveries",
         F.col("rows").cast("long"),
         F.col("distinct_rows").cast("long"),
-        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeat_rows"),
+        F.col("repeat_rows").cast("long"),
         F.col("changed_lines").cast("long"),
     )
 

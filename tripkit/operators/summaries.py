@@ -11,25 +11,22 @@ from tripkit.functions.times import month_start, reference_date
 from tripkit.operators import trip_schema as ts
 
 
-def daily_summary(
+def day_totals(
     df: DataFrame,
     date_col: str = ts.REF_DATE,
     category: str = ts.CATEGORY,
     purpose: str = ts.PURPOSE,
     distance: str = ts.DISTANCE,
 ) -> DataFrame:
-    """One row per reference date with trip counts and distance figures.
+    """Trip counts, distance extremes and exact distance sums of each reference date.
 
-    Expects silver rows (purpose already filled).  Counts compare the
-    lower-cased text exactly; a null purpose is in neither purpose count.
-    Distances skip nulls; max, min and mean are exact decimals rounded half
-    up to one decimal, null when the day has no distance.  One hash
-    aggregate: partial per task, final after a single exchange on the date.
+    These can be kept up to date row by row, so batch jobs and streams share
+    them; ``day_figures`` turns them into a gold row.
     """
     cat = F.lower(F.col(category))
     purp = F.lower(F.col(purpose))
     dist = as_decimal(distance)
-    agg = df.groupBy(date_col).agg(
+    return df.groupBy(date_col).agg(
         F.count(F.lit(1)).alias("QT_CORR"),
         F.count_if(cat == ts.BUSINESS).alias("QT_CORR_NEG"),
         F.count_if(cat == ts.PERSONAL).alias("QT_CORR_PESS"),
@@ -40,7 +37,11 @@ def daily_summary(
         F.count_if(purp == ts.MEETING).alias("QT_CORR_REUNI"),
         F.count_if(purp != ts.MEETING).alias("QT_CORR_NAO_REUNI"),
     )
-    return agg.select(
+
+
+def day_figures(totals: DataFrame, date_col: str = ts.REF_DATE) -> DataFrame:
+    """Gold columns from ``day_totals``: rounded extremes and exact means."""
+    return totals.select(
         F.col(date_col).cast("date").alias(date_col),
         "QT_CORR",
         "QT_CORR_NEG",
@@ -53,6 +54,24 @@ def daily_summary(
     )
 
 
+def daily_summary(
+    df: DataFrame,
+    date_col: str = ts.REF_DATE,
+    category: str = ts.CATEGORY,
+    purpose: str = ts.PURPOSE,
+    distance: str = ts.DISTANCE,
+) -> DataFrame:
+    """One row per reference date with trip counts and distance figures.
+
+    Expects silver rows (purpose already filled).  Counts compare the
+    lower-cased text exactly; a null purpose is in neither purpose count.
+    Distances skip nulls; max, min and mean are exact decimals rounded half
+    up to one decimal, null when the day has no distance.  One hash
+    aggregate: partial per task, final after a single exchange on the date.
+    """
+    return day_figures(day_totals(df, date_col, category, purpose, distance), date_col)
+
+
 def add_month_key(gold: DataFrame, date_col: str = ts.REF_DATE, out: str = "mes") -> DataFrame:
     """Add ``out``, the first day of the reference date's month."""
     return gold.withColumn(out, month_start(date_col))

@@ -14,42 +14,16 @@ resume after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripkit.functions.decimals import as_decimal, exact_mean
 from tripkit.operators import cleaning
 from tripkit.operators import trip_schema as ts
+from tripkit.operators.summaries import day_figures, day_totals
 from tripkit.sources.layers import read_layer, write_layer
 
 
 def running_day_state(stream: DataFrame) -> DataFrame:
     """Running per-day counts and exact distance sums of a trip stream."""
-    silver = cleaning.to_silver(cleaning.to_raw(stream))
-    cat, purp = F.lower(ts.CATEGORY), F.lower(ts.PURPOSE)
-    dist = as_decimal(ts.DISTANCE)
-    return silver.groupBy(ts.REF_DATE).agg(
-        F.count(F.lit(1)).alias("QT_CORR"),
-        F.count_if(cat == ts.BUSINESS).alias("QT_CORR_NEG"),
-        F.count_if(cat == ts.PERSONAL).alias("QT_CORR_PESS"),
-        F.max(dist).alias("_max"),
-        F.min(dist).alias("_min"),
-        F.sum(dist).alias("_sum"),
-        F.count(dist).alias("_n"),
-        F.count_if(purp == ts.MEETING).alias("QT_CORR_REUNI"),
-        F.count_if(purp != ts.MEETING).alias("QT_CORR_NAO_REUNI"),
-    )
-
-
-def finish_gold(state: DataFrame) -> DataFrame:
-    """Gold columns from the running state: rounded extremes and exact means."""
-    return state.select(
-        F.col(ts.REF_DATE).cast("date").alias(ts.REF_DATE),
-        "QT_CORR", "QT_CORR_NEG", "QT_CORR_PESS",
-        F.round("_max", 1).cast("double").alias("VL_MAX_DIST"),
-        F.round("_min", 1).cast("double").alias("VL_MIN_DIST"),
-        exact_mean("_sum", "_n").alias("VL_AVG_DIST"),
-        "QT_CORR_REUNI", "QT_CORR_NAO_REUNI",
-    )
+    return day_totals(cleaning.to_silver(cleaning.to_raw(stream)))
 
 
 def run_daily_summary(
@@ -63,7 +37,7 @@ def run_daily_summary(
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        write_layer(finish_gold(batch), target_root, "gold", ts.REF_DATE, mode="dynamic")
+        write_layer(day_figures(batch), target_root, "gold", ts.REF_DATE, mode="dynamic")
 
     query = (
         running_day_state(stream).writeStream.outputMode("update")
