@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.mixing import mix
-from tripkit.llm.near_duplicates import near_duplicates
+from tripkit.llm.near_duplicates import near_duplicates, text_key
 from tripkit.llm.packing import pack, token_pieces
 from tripkit.llm.personal_data import find_personal_data, mask
 from tripkit.llm.quality_rules import judge
@@ -29,10 +29,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave one document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    A doc_id stands for one text; if it was delivered several times, one row stays.  Rows
+    without a doc_id or a text stay.
     """
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "_text_key"]
+    found = stored(near_duplicates(docs).withColumnRenamed("text_key", "_text_key"), "near-duplicates")
+    gone = found.where("not kept").select(*key)
+    repeated = stored(found.where("kept").groupBy(*key).count().where("count > 1").select(*key), "repeated-rows")
+    keyed = docs.withColumn("_text_key", text_key())
+    single = keyed.join(gone.union(repeated), key, "left_anti").select(*docs.columns)
+    return single.union(keyed.join(repeated, key, "left_semi").dropDuplicates(key).select(*docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

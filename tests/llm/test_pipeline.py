@@ -38,3 +38,14 @@ def test_stages_keep_what_they_should(spark, tmp_path):
 
 def test_pipeline_of_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, written(spark, tmp_path, [])).count() == 0
+
+
+def test_one_row_of_each_group_stays_even_if_delivered_twice(spark, tmp_path):
+    draw = random.Random(7)
+    first, other, third = (" ".join("".join(draw.choices("aeilnorst", k=6)) for _ in range(60)) for _ in range(3))
+    rows = [(1, first), (1, first), (2, first + " end"), (3, other), (3, other), (3, other), (4, None), (None, third), (5, ""), (6, third)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, first), (3, other), (4, None), (None, third), (5, ""), (6, third)], key=str)
