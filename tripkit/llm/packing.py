@@ -60,6 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, siz
                 ],
                 ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
+        pa.default_memory_pool().release_unused()  # the worker lives on while pieces are shuffled and sorted
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
