@@ -32,8 +32,7 @@ def run_text_tagging(
     stream = spark.readStream.schema(TEXT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def tag_batch(batch: DataFrame, epoch: int) -> None:
-        words = tagging.predict_words(model, tagging.text_word_rows(batch))
-        mentions = tagging.mentions_from_words(words)
+        mentions = tagging.mentions_from_words(tagging.named_words(model, batch))
         mentions.write.mode("overwrite").parquet(f"{output}/batch={epoch}")
 
     query = (
