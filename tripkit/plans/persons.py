@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripkit.operators import corpus, evaluation, marked_corpus, mention_scores, pseudonyms, sampling
 from tripkit.operators.tagging import predict_sentences, replace_mentions
-from tripkit.plans.corpus import sentences, split_three_ways
-from tripkit.plans.tagging import cleaned_names, messages, saved_model, text_mentions, train_and_save
+from tripkit.plans.corpus import sentences
+from tripkit.plans.tagging import cleaned_names, messages, saved_model, stored_split, text_mentions, train_and_save
 from tripkit.session import run_folder, table, use_utc
 
 DEFAULT_SEED = 42
@@ -75,7 +75,7 @@ def tagger_retraining_job(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     marked = _marked_sentences(spark, data_dir)
     split, _ = sampling.holdout(marked, "body", ratio, seed, "held", "kept", ids=marked.select("body").distinct())
     named = split.withColumn("sentence_id", F.concat_ws(":", "marked_id", "sentence_no"))
-    known = split_three_ways(corpus.valid_sentences(sentences(spark, data_dir))).where("split = 'train'")
+    known = stored_split(corpus.valid_sentences(sentences(spark, data_dir)), f"{root}/known").where("split = 'train'")
     columns = [F.col("sentence_id").cast("string"), "tokens", "tags"]
     train = known.select(*columns).union(named.where("split = 'kept'").select(*columns)).withColumn("split", F.lit("train"))
     models = {"saved": saved_model(spark, data_dir), "retrained": train_and_save(spark, train, f"{root}/model")}
